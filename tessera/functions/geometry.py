@@ -26,7 +26,7 @@ _RAW = "struct<type:string,coordinates:string>"
 
 
 def _positions_to_points(ring: Column) -> Column:
-    return F.transform(ring, lambda v: F.struct(v[0].cast("double").alias("x"), v[1].cast("double").alias("y")))
+    return F.transform(ring, lambda v: F.struct(F.get(v, 0).cast("double").alias("x"), F.get(v, 1).cast("double").alias("y")))
 
 
 def with_parsed_geojson(df: DataFrame, text_col: str, prefix: str = "g") -> DataFrame:
@@ -51,7 +51,7 @@ def with_parsed_geojson(df: DataFrame, text_col: str, prefix: str = "g") -> Data
     ).drop(c)
     ok = F.forall(
         F.flatten(F.flatten(F.col(nested))),
-        lambda v: v.isNotNull() & (F.size(v) >= 2) & v[0].isNotNull() & v[1].isNotNull(),
+        lambda v: v.isNotNull() & (F.size(v) >= 2) & F.get(v, 0).isNotNull() & F.get(v, 1).isNotNull(),
     )
     parts = F.transform(F.col(nested), lambda part: F.transform(part, _positions_to_points))
     return df.withColumn(f"{prefix}_parts", F.when(ok, parts)).drop(nested)
@@ -74,8 +74,8 @@ def rings_closed(parts: Column) -> Column:
     return F.forall(
         F.flatten(parts),
         lambda r: (F.size(r) >= 4)
-        & (r[0]["x"] == F.element_at(r, -1)["x"])
-        & (r[0]["y"] == F.element_at(r, -1)["y"]),
+        & (F.get(r, 0)["x"] == F.get(r, F.size(r) - 1)["x"])
+        & (F.get(r, 0)["y"] == F.get(r, F.size(r) - 1)["y"]),
     )
 
 
@@ -128,7 +128,7 @@ def _crosses_row(e: Column, y: Column) -> Column:
 
 
 def _crossing_x(e: Column, y: Column) -> Column:
-    return e["x1"] + (y - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"])
+    return e["x1"] + F.try_divide((y - e["y1"]) * (e["x2"] - e["x1"]), e["y2"] - e["y1"])
 
 
 def point_in_edges(x: Column, y: Column, edge_list: Column, nparts: Column) -> Column:
@@ -203,14 +203,14 @@ def _ring_moments(ring: Column) -> Column:
 
     Coordinates are taken relative to the ring's first vertex for precision.
     """
-    x0 = ring[0]["x"]
-    y0 = ring[0]["y"]
+    x0 = F.get(ring, 0)["x"]
+    y0 = F.get(ring, 0)["y"]
     n = F.size(ring)
     terms = F.transform(
         F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))),
         lambda k: F.struct(
             (ring[k]["x"] - x0).alias("ax"), (ring[k]["y"] - y0).alias("ay"),
-            (ring[k + 1]["x"] - x0).alias("bx"), (ring[k + 1]["y"] - y0).alias("by"),
+            (F.get(ring, k + 1)["x"] - x0).alias("bx"), (F.get(ring, k + 1)["y"] - y0).alias("by"),
         ),
     )
     acc0 = F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
@@ -226,8 +226,8 @@ def _ring_moments(ring: Column) -> Column:
     s = F.aggregate(terms, acc0, step)
     area = s["a2"] / 2
     # Signed centroid relative to (x0, y0); weight by |area| so orientation does not matter.
-    rel_cx = F.when(s["a2"] != 0, s["cx"] / (3 * s["a2"]))
-    rel_cy = F.when(s["a2"] != 0, s["cy"] / (3 * s["a2"]))
+    rel_cx = F.try_divide(s["cx"], 3 * s["a2"])
+    rel_cy = F.try_divide(s["cy"], 3 * s["a2"])
     return F.struct(
         F.abs(area).alias("area"),
         (F.abs(area) * (rel_cx + x0)).alias("mx"),
@@ -262,12 +262,12 @@ def centroid(parts: Column) -> Column:
     )
     pts = all_points(parts)
     npts = F.size(pts)
-    mean_x = F.aggregate(pts, F.lit(0.0), lambda a, p: a + p["x"]) / npts
-    mean_y = F.aggregate(pts, F.lit(0.0), lambda a, p: a + p["y"]) / npts
+    mean_x = F.try_divide(F.aggregate(pts, F.lit(0.0), lambda a, p: a + p["x"]), npts)
+    mean_y = F.try_divide(F.aggregate(pts, F.lit(0.0), lambda a, p: a + p["y"]), npts)
     has_area = total["a"] > 0
     return F.struct(
-        F.when(has_area, total["mx"] / total["a"]).otherwise(mean_x).alias("x"),
-        F.when(has_area, total["my"] / total["a"]).otherwise(mean_y).alias("y"),
+        F.when(has_area, F.try_divide(total["mx"], total["a"])).otherwise(mean_x).alias("x"),
+        F.when(has_area, F.try_divide(total["my"], total["a"])).otherwise(mean_y).alias("y"),
     )
 
 
@@ -283,8 +283,8 @@ def to_wkt(parts: Column, gtype: Column) -> Column:
         return F.concat(F.lit("("), F.array_join(F.transform(part, fmt_ring), ", "), F.lit(")"))
 
     return (
-        F.when(gtype == "Point", F.concat(F.lit("POINT ("), fmt_pt(parts[0][0][0]), F.lit(")")))
-        .when(gtype == "Polygon", F.concat(F.lit("POLYGON "), fmt_poly(parts[0])))
+        F.when(gtype == "Point", F.concat(F.lit("POINT ("), fmt_pt(F.get(F.get(F.get(parts, 0), 0), 0)), F.lit(")")))
+        .when(gtype == "Polygon", F.concat(F.lit("POLYGON "), fmt_poly(F.get(parts, 0))))
         .when(gtype == "MultiPolygon",
               F.concat(F.lit("MULTIPOLYGON ("), F.array_join(F.transform(parts, fmt_poly), ", "), F.lit(")")))
     )

@@ -71,7 +71,7 @@ def cell_values(tile: Column | str) -> Column:
 def cell_at(tile: Column | str, pos: Column) -> Column:
     """Value of the cell at 0-based row-major ``pos``, NoData as NULL."""
     t = _col(tile)
-    return valid_or_null(t["cells"][pos], t["nodata"])
+    return valid_or_null(F.get(t["cells"], pos), t["nodata"])
 
 
 def make_tile(cols: Column, rows: Column, cell_type: Column | str, nodata: Column | float | None,
@@ -164,5 +164,5 @@ def mask_cells(values: Column, scl_cells: Column, codes: Sequence[int] = CLOUD_C
     """Set cells whose classification is in ``codes`` to NoData."""
     return F.transform(
         values,
-        lambda x, i: F.when(F.coalesce(cloud_flag(scl_cells[i], codes), F.lit(False)), F.lit(None)).otherwise(x),
+        lambda x, i: F.when(F.coalesce(cloud_flag(F.get(scl_cells, i), codes), F.lit(False)), F.lit(None)).otherwise(x),
     )

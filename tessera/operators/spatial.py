@@ -189,7 +189,7 @@ def inside_cells(edges: Column, nparts: Column, f_bbox: Column, extent: Column,
             F.sequence(F.lit(0), F.greatest(nparts - 1, F.lit(0))),
             lambda p: F.array_sort(F.transform(
                 F.filter(crossing, lambda e: e["p"] == p),
-                lambda e: e["x1"] + (yc - e["y1"]) * (e["x2"] - e["x1"]) / (e["y2"] - e["y1"]),
+                lambda e: e["x1"] + F.try_divide((yc - e["y1"]) * (e["x2"] - e["x1"]), e["y2"] - e["y1"]),
             )),
         )
         cols_in = F.array_distinct(F.flatten(F.transform(per_part, col_ranges)))

@@ -111,9 +111,13 @@ def assemble_tiles(
         *keys,
         F.col(cols),
         F.col(rows),
-        *[F.transform(F.col("_full"), lambda s, b=b: s[b]).alias(b) for b in bands],
+        *[F.transform(F.col("_full"), _field(b)).alias(b) for b in bands],
     )
 
 
+def _field(name: str):
+    return lambda s: s[name]
+
+
 def _dtype(df: DataFrame, name: str) -> str:
     return df.schema[name].dataType.simpleString()
