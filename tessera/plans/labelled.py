@@ -23,6 +23,7 @@ from tessera.functions import tiles as tf
 from tessera.operators import spatial
 from tessera.operators.labels import usable_features
 from tessera.operators.windows import BANDS, WINDOW_KEY, distinct_windows
+from tessera.session import tune
 from tessera.sources import tables
 
 LABELLED_COLUMNS = [
@@ -31,6 +32,7 @@ LABELLED_COLUMNS = [
 
 
 def _windows(spark: SparkSession, data_dir: str, bands: list[str]) -> DataFrame:
+    tune(spark)
     return distinct_windows(tables.scene_tiles(spark, data_dir), ["crs", "extent", "scl", *bands])
 
 

@@ -237,13 +237,16 @@ def band_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFr
     return histogram(values, ranges, bins)
 
 
-def histogram(values: DataFrame, ranges: DataFrame, bins: int, key: str = "band") -> DataFrame:
+def histogram(values: DataFrame, ranges: DataFrame, bins: int, key: str = "band",
+              small_keys: bool = True) -> DataFrame:
     """Equal-width histogram of ``v`` per ``key`` given per-key ``lo``/``hi`` ranges.
 
     Bin k covers [lo + (k-1)w, lo + kw) with w = (hi - lo) / bins; the maximum
     falls in the last bin, and a constant key puts everything in bin 1.
+    ``small_keys`` says the key set is small and fixed (bands), so the range
+    table may be broadcast; per-scene ranges grow with the data and are joined.
     """
-    j = values.join(F.broadcast(ranges), key)
+    j = values.join(F.broadcast(ranges) if small_keys else ranges, key)
     lo, hi = F.col("lo"), F.col("hi")
     width = (hi - lo).cast("double") / bins
     k = F.when(hi == lo, F.lit(1)).otherwise(

@@ -27,12 +27,32 @@ RECOMMENDED_CONF = {
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply the settings in ``RECOMMENDED_CONF`` to a running session."""
+    """Apply ``RECOMMENDED_CONF`` and make the package importable on workers."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to Python workers once per Spark context.
+
+    Executor-side stages (GeoTIFF coding, ML transformers) import it, and a
+    worker's import path need not contain the caller's working directory.  The
+    archive is built in the shared folder, so every executor can fetch it.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tessera_shipped", False):
+        return
+    import shutil
+
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    target = _local_path(new_work_dir(spark, "package"))
+    archive = shutil.make_archive(os.path.join(target, "tessera"), "zip", package_root, "tessera")
+    sc.addPyFile(archive)
+    sc._tessera_shipped = True
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder visible to every executor, taken from ``spark.checkpoint.dir``.
 
