@@ -100,7 +100,7 @@ def assemble_tiles(
         gap = (e["pos"] - prev - 1).cast("int")
         return F.concat(F.array_repeat(F.lit(None), gap).cast(null_struct_arr), F.array(e))
 
-    last = F.element_at(F.col("_cells"), -1)["pos"]
+    last = F.try_element_at(F.col("_cells"), F.lit(-1))["pos"]
     tail = (n - last - 1).cast("int")
     full = F.concat(
         F.flatten(F.transform(F.col("_cells"), pad)),

@@ -137,7 +137,7 @@ def burn(sorted_positions: Column, value: Column, n: Column) -> Column:
         return F.concat(F.array_repeat(F.lit(None), (p - prev - 1).cast("int")).cast("array<bigint>"),
                         F.array(value.cast("bigint")))
 
-    last = F.coalesce(F.element_at(sorted_positions, -1), F.lit(-1))
+    last = F.coalesce(F.try_element_at(sorted_positions, F.lit(-1)), F.lit(-1))
     return F.concat(
         F.flatten(F.transform(sorted_positions, step)),
         F.array_repeat(F.lit(None), (n - last - 1).cast("int")).cast("array<bigint>"),
