@@ -120,56 +120,95 @@ def central_meridian(zone: Column) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Transverse Mercator, staged so that array lambdas evaluate each part once.
+# Transverse Mercator over arrays of points.  Each step is its own ``transform``
+# so intermediate quantities are lambda variables: the plan holds every formula
+# once, however often a later step uses its result.
 # ---------------------------------------------------------------------------
 
-def tm_stage1(lon: Column, lat: Column, lon0: Column) -> tuple[Column, Column]:
-    """Conformal-sphere coordinates (xi', eta') of a geodetic position."""
-    phi = F.radians(lat)
-    lam = F.radians(lon - lon0)
-    sphi = F.sin(phi)
-    tau = F.sinh(F.atanh(sphi) - F.lit(_E) * F.atanh(F.lit(_E) * sphi))
-    xi_p = F.atan2(tau, F.cos(lam))
-    eta_p = F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + tau * tau))
-    return xi_p, eta_p
-
-
-def tm_stage2(xi_p: Column, eta_p: Column, south: Column | None = None) -> tuple[Column, Column]:
-    """Series step from conformal-sphere coordinates to UTM metres."""
-    xi = xi_p
-    eta = eta_p
-    for j, a in enumerate(_ALPHA, start=1):
-        xi = xi + F.lit(a) * F.sin(2 * j * xi_p) * F.cosh(2 * j * eta_p)
-        eta = eta + F.lit(a) * F.cos(2 * j * xi_p) * F.sinh(2 * j * eta_p)
-    x = F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * _A) * eta
-    y = F.lit(UTM_K0 * _A) * xi
-    if south is not None:
-        y = y + F.when(south, F.lit(UTM_FALSE_NORTHING_SOUTH)).otherwise(F.lit(0.0))
-    return x, y
+def _stage(points: Column, **fields) -> Column:
+    return F.transform(points, lambda p: F.struct(*[f(p).alias(n) for n, f in fields.items()]))
+
+
+def _false_northing(south: Column | None) -> Column:
+    if south is None:
+        return F.lit(0.0)
+    return F.when(south, F.lit(UTM_FALSE_NORTHING_SOUTH)).otherwise(F.lit(0.0))
+
+
+def project_points(points: Column, zone: Column, south: Column | None = None) -> Column:
+    """Project ``array<struct<x:lon, y:lat>>`` (degrees) into a UTM zone (metres)."""
+    lon0 = central_meridian(zone)
+    s0 = _stage(
+        points,
+        lam=lambda p: F.radians(p["x"] - lon0),
+        tau=lambda p: F.sinh(F.atanh(F.sin(F.radians(p["y"])))
+                             - F.lit(_E) * F.atanh(F.lit(_E) * F.sin(F.radians(p["y"])))),
+    )
+    s1 = _stage(
+        s0,
+        xi=lambda p: F.atan2(p["tau"], F.cos(p["lam"])),
+        eta=lambda p: F.atanh(F.sin(p["lam"]) / F.sqrt(F.lit(1.0) + p["tau"] * p["tau"])),
+    )
+
+    def series_x(p: Column) -> Column:
+        eta = p["eta"]
+        for j, a in enumerate(_ALPHA, start=1):
+            eta = eta + F.lit(a) * F.cos(2 * j * p["xi"]) * F.sinh(2 * j * p["eta"])
+        return F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * _A) * eta
+
+    def series_y(p: Column) -> Column:
+        xi = p["xi"]
+        for j, a in enumerate(_ALPHA, start=1):
+            xi = xi + F.lit(a) * F.sin(2 * j * p["xi"]) * F.cosh(2 * j * p["eta"])
+        return F.lit(UTM_K0 * _A) * xi + _false_northing(south)
 
+    return _stage(s1, x=series_x, y=series_y)
 
-def lonlat_to_utm(lon: Column, lat: Column, zone: Column, south: Column | None = None) -> tuple[Column, Column]:
-    """Project WGS84 longitude/latitude (degrees) to UTM ``zone`` (metres)."""
-    xi_p, eta_p = tm_stage1(lon, lat, central_meridian(zone))
-    return tm_stage2(xi_p, eta_p, south)
+
+def unproject_points(points: Column, zone: Column, south: Column | None = None) -> Column:
+    """Inverse of :func:`project_points`: UTM metres to ``struct<x:lon, y:lat>``."""
+    s0 = _stage(
+        points,
+        xi=lambda p: (p["y"] - _false_northing(south)) / F.lit(UTM_K0 * _A),
+        eta=lambda p: (p["x"] - F.lit(UTM_FALSE_EASTING)) / F.lit(UTM_K0 * _A),
+    )
+
+    def xi_p(p: Column) -> Column:
+        v = p["xi"]
+        for j, b in enumerate(_BETA, start=1):
+            v = v - F.lit(b) * F.sin(2 * j * p["xi"]) * F.cosh(2 * j * p["eta"])
+        return v
+
+    def eta_p(p: Column) -> Column:
+        v = p["eta"]
+        for j, b in enumerate(_BETA, start=1):
+            v = v - F.lit(b) * F.cos(2 * j * p["xi"]) * F.sinh(2 * j * p["eta"])
+        return v
+
+    s1 = _stage(s0, xi=xi_p, eta=eta_p)
+    s2 = _stage(
+        s1,
+        chi=lambda p: F.asin(F.sin(p["xi"]) / F.cosh(p["eta"])),
+        lam=lambda p: F.atan2(F.sinh(p["eta"]), F.cos(p["xi"])),
+    )
+
+    def lat(p: Column) -> Column:
+        phi = p["chi"]
+        for j, d in enumerate(_DELTA, start=1):
+            phi = phi + F.lit(d) * F.sin(2 * j * p["chi"])
+        return F.degrees(phi)
+
+    return _stage(s2, x=lambda p: central_meridian(zone) + F.degrees(p["lam"]), y=lat)
 
 
-def utm_to_lonlat(x: Column, y: Column, zone: Column, south: Column | None = None) -> tuple[Column, Column]:
-    """Inverse of :func:`lonlat_to_utm`: UTM metres to longitude/latitude degrees."""
-    yy = y if south is None else y - F.when(south, F.lit(UTM_FALSE_NORTHING_SOUTH)).otherwise(F.lit(0.0))
-    xi = yy / F.lit(UTM_K0 * _A)
-    eta = (x - F.lit(UTM_FALSE_EASTING)) / F.lit(UTM_K0 * _A)
-    xi_p = xi
-    eta_p = eta
-    for j, b in enumerate(_BETA, start=1):
-        xi_p = xi_p - F.lit(b) * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
-        eta_p = eta_p - F.lit(b) * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
-    chi = F.asin(F.sin(xi_p) / F.cosh(eta_p))
-    lam = F.atan2(F.sinh(eta_p), F.cos(xi_p))
-    phi = chi
-    for j, d in enumerate(_DELTA, start=1):
-        phi = phi + F.lit(d) * F.sin(2 * j * chi)
-    return central_meridian(zone) + F.degrees(lam), F.degrees(phi)
+def lonlat_to_utm(lon: Column, lat: Column, zone: Column, south: Column | None = None) -> Column:
+    """One position projected to UTM, as ``struct<x, y>``."""
+    return F.get(project_points(F.array(F.struct(lon.alias("x"), lat.alias("y"))), zone, south), 0)
+
+
+def utm_to_lonlat(x: Column, y: Column, zone: Column, south: Column | None = None) -> Column:
+    """One UTM position back to longitude/latitude, as ``struct<x:lon, y:lat>``."""
+    return F.get(unproject_points(F.array(F.struct(x.alias("x"), y.alias("y"))), zone, south), 0)
 
 
 def lonlat_to_web_mercator(lon: Column, lat: Column) -> tuple[Column, Column]:
@@ -178,13 +217,6 @@ def lonlat_to_web_mercator(lon: Column, lat: Column) -> tuple[Column, Column]:
     return x, y
 
 
-def project_points(points: Column, zone: Column, south: Column | None = None) -> Column:
-    """Project an ``array<struct<x:lon, y:lat>>`` into a UTM zone, in two passes."""
-    lon0 = central_meridian(zone)
-    stage = F.transform(points, lambda p: F.struct(*[c.alias(n) for c, n in zip(tm_stage1(p["x"], p["y"], lon0), ("a", "b"))]))
-    return F.transform(stage, lambda q: F.struct(*[c.alias(n) for c, n in zip(tm_stage2(q["a"], q["b"], south), ("x", "y"))]))
-
-
 # ---------------------------------------------------------------------------
 # Plain-Python versions for small driver-side values (tests, file headers).
 # ---------------------------------------------------------------------------

@@ -48,12 +48,7 @@ def with_lonlat_bbox(df: DataFrame, rect: str, zone: str, south: str, out: str,
         pts += [F.struct(x.alias("x"), r["ymin"].alias("y")), F.struct(x.alias("x"), r["ymax"].alias("y")),
                 F.struct(r["xmin"].alias("x"), y.alias("y")), F.struct(r["xmax"].alias("x"), y.alias("y"))]
     df = df.withColumn("_utm_pts", F.array(*pts))
-
-    def inv(p: Column) -> Column:
-        lon, lat = crs_fn.utm_to_lonlat(p["x"], p["y"], F.col(zone), F.col(south))
-        return F.struct(lon.alias("x"), lat.alias("y"))
-
-    df = df.withColumn("_ll_pts", F.transform(F.col("_utm_pts"), inv)).drop("_utm_pts")
+    df = df.withColumn("_ll_pts", crs_fn.unproject_points(F.col("_utm_pts"), F.col(zone), F.col(south))).drop("_utm_pts")
     ll = F.col("_ll_pts")
     return df.withColumn(out, F.when(F.col(zone).isNotNull(), F.struct(
         (F.array_min(F.transform(ll, lambda p: p["x"])) - pad).alias("xmin"),
