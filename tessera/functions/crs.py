@@ -120,95 +120,72 @@ def central_meridian(zone: Column) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Transverse Mercator over arrays of points.  Each step is its own ``transform``
-# so intermediate quantities are lambda variables: the plan holds every formula
-# once, however often a later step uses its result.
+# Transverse Mercator over arrays of points, written as Spark SQL text.  Each
+# step is its own ``transform`` so intermediate quantities are lambda
+# variables and every formula appears once in the plan; building the text in
+# Python and parsing it once in the JVM keeps plan construction cheap.
 # ---------------------------------------------------------------------------
 
-def _stage(points: Column, **fields) -> Column:
-    return F.transform(points, lambda p: F.struct(*[f(p).alias(n) for n, f in fields.items()]))
+def lit(x: float) -> str:
+    """A double literal in Spark SQL syntax."""
+    return f"({float(x)!r}D)"
 
 
-def _false_northing(south: Column | None) -> Column:
-    if south is None:
-        return F.lit(0.0)
-    return F.when(south, F.lit(UTM_FALSE_NORTHING_SOUTH)).otherwise(F.lit(0.0))
+def _false_northing_sql(south: str | None) -> str:
+    return "0.0D" if south is None else f"(CASE WHEN {south} THEN {lit(UTM_FALSE_NORTHING_SOUTH)} ELSE 0.0D END)"
 
 
-def project_points(points: Column, zone: Column, south: Column | None = None) -> Column:
-    """Project ``array<struct<x:lon, y:lat>>`` (degrees) into a UTM zone (metres)."""
-    lon0 = central_meridian(zone)
-    s0 = _stage(
-        points,
-        lam=lambda p: F.radians(p["x"] - lon0),
-        tau=lambda p: F.sinh(F.atanh(F.sin(F.radians(p["y"])))
-                             - F.lit(_E) * F.atanh(F.lit(_E) * F.sin(F.radians(p["y"])))),
-    )
-    s1 = _stage(
-        s0,
-        xi=lambda p: F.atan2(p["tau"], F.cos(p["lam"])),
-        eta=lambda p: F.atanh(F.sin(p["lam"]) / F.sqrt(F.lit(1.0) + p["tau"] * p["tau"])),
-    )
-
-    def series_x(p: Column) -> Column:
-        eta = p["eta"]
-        for j, a in enumerate(_ALPHA, start=1):
-            eta = eta + F.lit(a) * F.cos(2 * j * p["xi"]) * F.sinh(2 * j * p["eta"])
-        return F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * _A) * eta
+def project_points_sql(points: str, zone: str, south: str | None = None) -> str:
+    """SQL projecting ``array<struct<x:lon, y:lat>>`` (degrees) into a UTM zone."""
+    e = lit(_E)
+    s0 = (f"transform({points}, q0 -> named_struct("
+          f"'lam', radians(q0.x - ({zone} * 6 - 183)), "
+          f"'tau', sinh(atanh(sin(radians(q0.y))) - {e} * atanh({e} * sin(radians(q0.y))))))")
+    s1 = (f"transform({s0}, q1 -> named_struct('xi', atan2(q1.tau, cos(q1.lam)), "
+          f"'eta', atanh(sin(q1.lam) / sqrt(1.0D + q1.tau * q1.tau))))")
+    xs = " + ".join(f"{lit(a)} * cos({2 * j}.0D * q2.xi) * sinh({2 * j}.0D * q2.eta)" for j, a in enumerate(_ALPHA, 1))
+    ys = " + ".join(f"{lit(a)} * sin({2 * j}.0D * q2.xi) * cosh({2 * j}.0D * q2.eta)" for j, a in enumerate(_ALPHA, 1))
+    k0a = lit(UTM_K0 * _A)
+    return (f"transform({s1}, q2 -> named_struct("
+            f"'x', {lit(UTM_FALSE_EASTING)} + {k0a} * (q2.eta + {xs}), "
+            f"'y', {k0a} * (q2.xi + {ys}) + {_false_northing_sql(south)}))")
 
-    def series_y(p: Column) -> Column:
-        xi = p["xi"]
-        for j, a in enumerate(_ALPHA, start=1):
-            xi = xi + F.lit(a) * F.sin(2 * j * p["xi"]) * F.cosh(2 * j * p["eta"])
-        return F.lit(UTM_K0 * _A) * xi + _false_northing(south)
 
-    return _stage(s1, x=series_x, y=series_y)
+def unproject_points_sql(points: str, zone: str, south: str | None = None) -> str:
+    """SQL taking UTM ``array<struct<x, y>>`` back to ``struct<x:lon, y:lat>`` degrees."""
+    k0a = lit(UTM_K0 * _A)
+    s0 = (f"transform({points}, r0 -> named_struct("
+          f"'xi', (r0.y - {_false_northing_sql(south)}) / {k0a}, "
+          f"'eta', (r0.x - {lit(UTM_FALSE_EASTING)}) / {k0a}))")
+    xi = " - ".join(["r1.xi"] + [f"{lit(b)} * sin({2 * j}.0D * r1.xi) * cosh({2 * j}.0D * r1.eta)"
+                                for j, b in enumerate(_BETA, 1)])
+    eta = " - ".join(["r1.eta"] + [f"{lit(b)} * cos({2 * j}.0D * r1.xi) * sinh({2 * j}.0D * r1.eta)"
+                                  for j, b in enumerate(_BETA, 1)])
+    s1 = f"transform({s0}, r1 -> named_struct('xi', {xi}, 'eta', {eta}))"
+    s2 = (f"transform({s1}, r2 -> named_struct('chi', asin(sin(r2.xi) / cosh(r2.eta)), "
+          f"'lam', atan2(sinh(r2.eta), cos(r2.xi))))")
+    phi = " + ".join(["r3.chi"] + [f"{lit(d)} * sin({2 * j}.0D * r3.chi)" for j, d in enumerate(_DELTA, 1)])
+    return (f"transform({s2}, r3 -> named_struct('x', ({zone} * 6 - 183) + degrees(r3.lam), "
+            f"'y', degrees({phi})))")
 
 
-def unproject_points(points: Column, zone: Column, south: Column | None = None) -> Column:
-    """Inverse of :func:`project_points`: UTM metres to ``struct<x:lon, y:lat>``."""
-    s0 = _stage(
-        points,
-        xi=lambda p: (p["y"] - _false_northing(south)) / F.lit(UTM_K0 * _A),
-        eta=lambda p: (p["x"] - F.lit(UTM_FALSE_EASTING)) / F.lit(UTM_K0 * _A),
-    )
-
-    def xi_p(p: Column) -> Column:
-        v = p["xi"]
-        for j, b in enumerate(_BETA, start=1):
-            v = v - F.lit(b) * F.sin(2 * j * p["xi"]) * F.cosh(2 * j * p["eta"])
-        return v
-
-    def eta_p(p: Column) -> Column:
-        v = p["eta"]
-        for j, b in enumerate(_BETA, start=1):
-            v = v - F.lit(b) * F.cos(2 * j * p["xi"]) * F.sinh(2 * j * p["eta"])
-        return v
-
-    s1 = _stage(s0, xi=xi_p, eta=eta_p)
-    s2 = _stage(
-        s1,
-        chi=lambda p: F.asin(F.sin(p["xi"]) / F.cosh(p["eta"])),
-        lam=lambda p: F.atan2(F.sinh(p["eta"]), F.cos(p["xi"])),
-    )
+def project_points(points: str, zone: str, south: str | None = None) -> Column:
+    """Project the SQL expression ``points`` (lon/lat structs) into UTM ``zone``."""
+    return F.expr(project_points_sql(points, zone, south))
 
-    def lat(p: Column) -> Column:
-        phi = p["chi"]
-        for j, d in enumerate(_DELTA, start=1):
-            phi = phi + F.lit(d) * F.sin(2 * j * p["chi"])
-        return F.degrees(phi)
 
-    return _stage(s2, x=lambda p: central_meridian(zone) + F.degrees(p["lam"]), y=lat)
+def unproject_points(points: str, zone: str, south: str | None = None) -> Column:
+    return F.expr(unproject_points_sql(points, zone, south))
 
 
-def lonlat_to_utm(lon: Column, lat: Column, zone: Column, south: Column | None = None) -> Column:
+def lonlat_to_utm(lon: str, lat: str, zone: str, south: str | None = None) -> Column:
     """One position projected to UTM, as ``struct<x, y>``."""
-    return F.get(project_points(F.array(F.struct(lon.alias("x"), lat.alias("y"))), zone, south), 0)
+    return F.expr(f"get({project_points_sql(f'array(named_struct({chr(39)}x{chr(39)}, {lon}, {chr(39)}y{chr(39)}, {lat}))', zone, south)}, 0)")
 
 
-def utm_to_lonlat(x: Column, y: Column, zone: Column, south: Column | None = None) -> Column:
+def utm_to_lonlat(x: str, y: str, zone: str, south: str | None = None) -> Column:
     """One UTM position back to longitude/latitude, as ``struct<x:lon, y:lat>``."""
-    return F.get(unproject_points(F.array(F.struct(x.alias("x"), y.alias("y"))), zone, south), 0)
+    return F.expr(f"get({unproject_points_sql(f'array(named_struct({chr(39)}x{chr(39)}, {x}, {chr(39)}y{chr(39)}, {y}))', zone, south)}, 0)")
 
 
 def lonlat_to_web_mercator(lon: Column, lat: Column) -> tuple[Column, Column]:

@@ -57,234 +57,164 @@ def with_parsed_geojson(df: DataFrame, text_col: str, prefix: str = "g") -> Data
     return df.withColumn(f"{prefix}_parts", F.when(ok, parts)).drop(nested)
 
 
-def all_points(parts: Column) -> Column:
-    return F.flatten(F.flatten(parts))
+def all_points_sql(parts: str) -> str:
+    return f"flatten(flatten({parts}))"
 
 
-def ring_count(parts: Column) -> Column:
-    return F.aggregate(parts, F.lit(0), lambda acc, part: acc + F.size(part))
+def all_points(parts: str) -> Column:
+    return F.expr(all_points_sql(parts))
 
 
-def vertex_count(parts: Column) -> Column:
-    return F.size(all_points(parts))
+def ring_count(parts: str) -> Column:
+    return F.expr(f"aggregate({parts}, 0, (acc, pt) -> acc + size(pt))")
 
 
-def rings_closed(parts: Column) -> Column:
-    """Every ring has at least four positions and ends where it starts."""
-    return F.forall(
-        F.flatten(parts),
-        lambda r: (F.size(r) >= 4)
-        & (F.get(r, 0)["x"] == F.get(r, F.size(r) - 1)["x"])
-        & (F.get(r, 0)["y"] == F.get(r, F.size(r) - 1)["y"]),
-    )
-
-
-def lonlat_in_range(parts: Column) -> Column:
-    return F.forall(all_points(parts), lambda p: (F.abs(p["x"]) <= 180) & (F.abs(p["y"]) <= 90))
+def vertex_count(parts: str) -> Column:
+    return F.expr(f"size({all_points_sql(parts)})")
 
 
-def bbox(parts: Column) -> Column:
-    """``struct<xmin, ymin, xmax, ymax>`` of all vertices."""
-    pts = all_points(parts)
-    return F.struct(
-        F.array_min(F.transform(pts, lambda p: p["x"])).alias("xmin"),
-        F.array_min(F.transform(pts, lambda p: p["y"])).alias("ymin"),
-        F.array_max(F.transform(pts, lambda p: p["x"])).alias("xmax"),
-        F.array_max(F.transform(pts, lambda p: p["y"])).alias("ymax"),
+def rings_closed(parts: str) -> Column:
+    """Every ring has at least four positions and ends where it starts."""
+    return F.expr(
+        f"forall(flatten({parts}), rc -> size(rc) >= 4 "
+        f"AND get(rc, 0).x = get(rc, size(rc) - 1).x AND get(rc, 0).y = get(rc, size(rc) - 1).y)"
     )
 
 
-def rect_parts(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
-    """A rectangle as a closed, counter-clockwise single-ring polygon."""
-    def pt(x: Column, y: Column) -> Column:
-        return F.struct(x.cast("double").alias("x"), y.cast("double").alias("y"))
+def lonlat_in_range(parts: str) -> Column:
+    return F.expr(f"forall({all_points_sql(parts)}, v -> abs(v.x) <= 180 AND abs(v.y) <= 90)")
 
-    ring = F.array(pt(xmin, ymin), pt(xmax, ymin), pt(xmax, ymax), pt(xmin, ymax), pt(xmin, ymin))
-    return F.array(F.array(ring))
 
+def bbox_sql(parts: str) -> str:
+    pts = all_points_sql(parts)
+    return (f"named_struct('xmin', array_min(transform({pts}, v -> v.x)), "
+            f"'ymin', array_min(transform({pts}, v -> v.y)), "
+            f"'xmax', array_max(transform({pts}, v -> v.x)), "
+            f"'ymax', array_max(transform({pts}, v -> v.y)))")
 
-def edges(parts: Column) -> Column:
-    """Edge list of all rings, with the closing edge of each ring included."""
-    def ring_edges(ring: Column, p: Column) -> Column:
-        n = F.size(ring)
-        return F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda k: F.struct(
-                p.cast("int").alias("p"),
-                ring[k]["x"].alias("x1"),
-                ring[k]["y"].alias("y1"),
-                ring[(k + 1) % n]["x"].alias("x2"),
-                ring[(k + 1) % n]["y"].alias("y2"),
-            ),
-        )
 
-    return F.flatten(F.flatten(F.transform(
-        parts, lambda part, p: F.transform(F.filter(part, lambda r: F.size(r) > 0), lambda r: ring_edges(r, p))
-    )))
+def bbox(parts: str) -> Column:
+    """``struct<xmin, ymin, xmax, ymax>`` of all vertices."""
+    return F.expr(bbox_sql(parts))
 
 
-def _crosses_row(e: Column, y: Column) -> Column:
-    return (e["y1"] > y) != (e["y2"] > y)
+def edges_sql(parts: str) -> str:
+    ring_edges = ("transform(sequence(0, size(er) - 1), ek -> named_struct("
+                  "'p', epi, 'x1', er[ek].x, 'y1', er[ek].y, "
+                  "'x2', er[(ek + 1) % size(er)].x, 'y2', er[(ek + 1) % size(er)].y))")
+    return (f"flatten(flatten(transform({parts}, (epart, epi) -> "
+            f"transform(filter(epart, er -> size(er) > 0), er -> {ring_edges}))))")
 
 
-def _crossing_x(e: Column, y: Column) -> Column:
-    return e["x1"] + F.try_divide((y - e["y1"]) * (e["x2"] - e["x1"]), e["y2"] - e["y1"])
+def edges(parts: str) -> Column:
+    """Edge list of all rings, with the closing edge of each ring included."""
+    return F.expr(edges_sql(parts))
 
 
-def point_in_edges(x: Column, y: Column, edge_list: Column, nparts: Column) -> Column:
+def point_in_edges_sql(x: str, y: str, edge_list: str, nparts: str) -> str:
     """Even-odd containment per part, parts united (holes excluded)."""
-    return F.exists(
-        F.sequence(F.lit(0), F.greatest(nparts - 1, F.lit(0))),
-        lambda p: F.size(F.filter(
-            edge_list,
-            lambda e: (e["p"] == p) & _crosses_row(e, y) & (x < _crossing_x(e, y)),
-        )) % 2 == 1,
-    )
+    cross = (f"ee.p = pp AND ((ee.y1 > {y}) != (ee.y2 > {y})) "
+             f"AND {x} < ee.x1 + try_divide(({y} - ee.y1) * (ee.x2 - ee.x1), ee.y2 - ee.y1)")
+    return f"exists(sequence(0, greatest({nparts} - 1, 0)), pp -> size(filter({edge_list}, ee -> {cross})) % 2 = 1)"
+
 
+def point_in_edges(x: str, y: str, edge_list: str, nparts: str) -> Column:
+    return F.expr(point_in_edges_sql(x, y, edge_list, nparts))
 
-def _orient(ax, ay, bx, by, cx, cy) -> Column:
-    return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 
+def _orient(ax: str, ay: str, bx: str, by: str, cx: str, cy: str) -> str:
+    return f"(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
 
-def segments_intersect(a: Column, b: Column) -> Column:
+
+def segments_intersect_sql(a: str, b: str) -> str:
     """Closed segments share a point (touching and collinear overlap count)."""
-    o1 = _orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x1"], b["y1"])
-    o2 = _orient(a["x1"], a["y1"], a["x2"], a["y2"], b["x2"], b["y2"])
-    o3 = _orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x1"], a["y1"])
-    o4 = _orient(b["x1"], b["y1"], b["x2"], b["y2"], a["x2"], a["y2"])
-    boxes = (
-        (F.least(a["x1"], a["x2"]) <= F.greatest(b["x1"], b["x2"]))
-        & (F.least(b["x1"], b["x2"]) <= F.greatest(a["x1"], a["x2"]))
-        & (F.least(a["y1"], a["y2"]) <= F.greatest(b["y1"], b["y2"]))
-        & (F.least(b["y1"], b["y2"]) <= F.greatest(a["y1"], a["y2"]))
-    )
-    return boxes & (F.signum(o1) * F.signum(o2) <= 0) & (F.signum(o3) * F.signum(o4) <= 0)
+    o1 = _orient(f"{a}.x1", f"{a}.y1", f"{a}.x2", f"{a}.y2", f"{b}.x1", f"{b}.y1")
+    o2 = _orient(f"{a}.x1", f"{a}.y1", f"{a}.x2", f"{a}.y2", f"{b}.x2", f"{b}.y2")
+    o3 = _orient(f"{b}.x1", f"{b}.y1", f"{b}.x2", f"{b}.y2", f"{a}.x1", f"{a}.y1")
+    o4 = _orient(f"{b}.x1", f"{b}.y1", f"{b}.x2", f"{b}.y2", f"{a}.x2", f"{a}.y2")
+    boxes = (f"least({a}.x1, {a}.x2) <= greatest({b}.x1, {b}.x2) AND least({b}.x1, {b}.x2) <= greatest({a}.x1, {a}.x2) "
+             f"AND least({a}.y1, {a}.y2) <= greatest({b}.y1, {b}.y2) AND least({b}.y1, {b}.y2) <= greatest({a}.y1, {a}.y2)")
+    return f"({boxes} AND signum({o1}) * signum({o2}) <= 0 AND signum({o3}) * signum({o4}) <= 0)"
 
 
-def segment_meets_rect(e: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
+def segment_meets_rect_sql(e: str, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
     """A closed segment and a closed axis-aligned rectangle share a point.
 
     Separating-axis test: overlap on x, on y, and the rectangle's corners not
     all strictly on one side of the segment's line.
     """
-    boxes = (
-        (F.least(e["x1"], e["x2"]) <= xmax) & (F.greatest(e["x1"], e["x2"]) >= xmin)
-        & (F.least(e["y1"], e["y2"]) <= ymax) & (F.greatest(e["y1"], e["y2"]) >= ymin)
-    )
-    sides = [
-        F.signum(_orient(e["x1"], e["y1"], e["x2"], e["y2"], cx, cy))
-        for cx, cy in ((xmin, ymin), (xmax, ymin), (xmax, ymax), (xmin, ymax))
-    ]
-    return boxes & (F.least(*sides) <= 0) & (F.greatest(*sides) >= 0)
+    boxes = (f"least({e}.x1, {e}.x2) <= {xmax} AND greatest({e}.x1, {e}.x2) >= {xmin} "
+             f"AND least({e}.y1, {e}.y2) <= {ymax} AND greatest({e}.y1, {e}.y2) >= {ymin}")
+    sides = [f"signum({_orient(f'{e}.x1', f'{e}.y1', f'{e}.x2', f'{e}.y2', cx, cy)})"
+             for cx, cy in ((xmin, ymin), (xmax, ymin), (xmax, ymax), (xmin, ymax))]
+    return f"({boxes} AND least({', '.join(sides)}) <= 0 AND greatest({', '.join(sides)}) >= 0)"
 
 
-def geometry_meets_rect(edge_list: Column, nparts: Column, xmin: Column, ymin: Column,
-                        xmax: Column, ymax: Column) -> Column:
+def geometry_meets_rect(edge_list: str, nparts: str, xmin: str, ymin: str, xmax: str, ymax: str) -> Column:
     """Geometry (by its edges) and a closed rectangle share at least one point."""
-    return F.exists(edge_list, lambda e: segment_meets_rect(e, xmin, ymin, xmax, ymax)) | point_in_edges(
-        xmin, ymin, edge_list, nparts
+    return F.expr(
+        f"exists({edge_list}, rme -> {segment_meets_rect_sql('rme', xmin, ymin, xmax, ymax)}) "
+        f"OR {point_in_edges_sql(xmin, ymin, edge_list, nparts)}"
     )
 
 
-def geometries_meet(edges_a: Column, nparts_a: Column, edges_b: Column, nparts_b: Column) -> Column:
+def geometries_meet(edges_a: str, nparts_a: str, edges_b: str, nparts_b: str) -> Column:
     """Two geometries share at least one point.
 
     True when any pair of edges touches or crosses, or a vertex of one lies
     inside the other (which covers full containment).
     """
-    any_cross = F.exists(edges_a, lambda ea: F.exists(edges_b, lambda eb: segments_intersect(ea, eb)))
-    a_in_b = F.exists(edges_a, lambda ea: point_in_edges(ea["x1"], ea["y1"], edges_b, nparts_b))
-    b_in_a = F.exists(edges_b, lambda eb: point_in_edges(eb["x1"], eb["y1"], edges_a, nparts_a))
-    return any_cross | a_in_b | b_in_a
+    cross = f"exists({edges_a}, ga -> exists({edges_b}, gb -> {segments_intersect_sql('ga', 'gb')}))"
+    a_in_b = f"exists({edges_a}, ga -> {point_in_edges_sql('ga.x1', 'ga.y1', edges_b, nparts_b)})"
+    b_in_a = f"exists({edges_b}, gb -> {point_in_edges_sql('gb.x1', 'gb.y1', edges_a, nparts_a)})"
+    return F.expr(f"({cross}) OR ({a_in_b}) OR ({b_in_a})")
 
 
-def _ring_moments(ring: Column) -> Column:
-    """Absolute area and area-weighted centroid sums of one closed ring.
-
-    Coordinates are taken relative to the ring's first vertex for precision.
-    """
-    x0 = F.get(ring, 0)["x"]
-    y0 = F.get(ring, 0)["y"]
-    n = F.size(ring)
-    terms = F.transform(
-        F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))),
-        lambda k: F.struct(
-            (ring[k]["x"] - x0).alias("ax"), (ring[k]["y"] - y0).alias("ay"),
-            (F.get(ring, k + 1)["x"] - x0).alias("bx"), (F.get(ring, k + 1)["y"] - y0).alias("by"),
-        ),
-    )
-    acc0 = F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
-
-    def step(acc: Column, t: Column) -> Column:
-        cross = t["ax"] * t["by"] - t["bx"] * t["ay"]
-        return F.struct(
-            (acc["a2"] + cross).alias("a2"),
-            (acc["cx"] + (t["ax"] + t["bx"]) * cross).alias("cx"),
-            (acc["cy"] + (t["ay"] + t["by"]) * cross).alias("cy"),
-        )
-
-    s = F.aggregate(terms, acc0, step)
-    area = s["a2"] / 2
-    # Signed centroid relative to (x0, y0); weight by |area| so orientation does not matter.
-    rel_cx = F.try_divide(s["cx"], 3 * s["a2"])
-    rel_cy = F.try_divide(s["cy"], 3 * s["a2"])
-    return F.struct(
-        F.abs(area).alias("area"),
-        (F.abs(area) * (rel_cx + x0)).alias("mx"),
-        (F.abs(area) * (rel_cy + y0)).alias("my"),
-    )
-
-
-def centroid(parts: Column) -> Column:
+def centroid_sql(parts: str) -> str:
     """Area centroid (outer rings minus holes, parts weighted by area).
 
-    A point, or a polygon of zero area, yields the mean of its vertices.
+    Ring moments use coordinates relative to the ring's first vertex for
+    precision.  A point, or a polygon of zero area, yields the mean of its
+    vertices.  The running totals are computed once and read through a
+    one-element ``transform``.
     """
-    moments = F.flatten(F.transform(
-        parts,
-        lambda part: F.transform(
-            part,
-            lambda r, k: F.struct(
-                F.when(k == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("sign"),
-                _ring_moments(r).alias("m"),
-            ),
-        ),
-    ))
-    acc0 = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    total = F.aggregate(
-        moments,
-        acc0,
-        lambda acc, m: F.struct(
-            (acc["a"] + m["sign"] * m["m"]["area"]).alias("a"),
-            (acc["mx"] + m["sign"] * F.coalesce(m["m"]["mx"], F.lit(0.0))).alias("mx"),
-            (acc["my"] + m["sign"] * F.coalesce(m["m"]["my"], F.lit(0.0))).alias("my"),
-        ),
-    )
-    pts = all_points(parts)
-    npts = F.size(pts)
-    mean_x = F.try_divide(F.aggregate(pts, F.lit(0.0), lambda a, p: a + p["x"]), npts)
-    mean_y = F.try_divide(F.aggregate(pts, F.lit(0.0), lambda a, p: a + p["y"]), npts)
-    has_area = total["a"] > 0
-    return F.struct(
-        F.when(has_area, F.try_divide(total["mx"], total["a"])).otherwise(mean_x).alias("x"),
-        F.when(has_area, F.try_divide(total["my"], total["a"])).otherwise(mean_y).alias("y"),
-    )
-
-
-def to_wkt(parts: Column, gtype: Column) -> Column:
+    terms = ("transform(sequence(0, greatest(size(cr) - 2, 0)), ck -> named_struct("
+             "'ax', get(cr, ck).x - get(cr, 0).x, 'ay', get(cr, ck).y - get(cr, 0).y, "
+             "'bx', get(cr, ck + 1).x - get(cr, 0).x, 'by', get(cr, ck + 1).y - get(cr, 0).y))")
+    sums = (f"aggregate({terms}, named_struct('a2', 0.0D, 'cx', 0.0D, 'cy', 0.0D), (cs, ct) -> named_struct("
+            "'a2', cs.a2 + (ct.ax * ct.by - ct.bx * ct.ay), "
+            "'cx', cs.cx + (ct.ax + ct.bx) * (ct.ax * ct.by - ct.bx * ct.ay), "
+            "'cy', cs.cy + (ct.ay + ct.by) * (ct.ax * ct.by - ct.bx * ct.ay)))")
+    moments = (f"transform(flatten(transform({parts}, cp -> transform(cp, (cr, ci) -> named_struct("
+               f"'sign', CASE WHEN ci = 0 THEN 1.0D ELSE -1.0D END, 'x0', get(cr, 0).x, 'y0', get(cr, 0).y, "
+               f"'s', {sums})))), cm -> named_struct("
+               "'sign', cm.sign, 'area', abs(cm.s.a2) / 2, "
+               "'mx', abs(cm.s.a2) / 2 * (try_divide(cm.s.cx, 3 * cm.s.a2) + cm.x0), "
+               "'my', abs(cm.s.a2) / 2 * (try_divide(cm.s.cy, 3 * cm.s.a2) + cm.y0)))")
+    total = (f"aggregate({moments}, named_struct('a', 0.0D, 'mx', 0.0D, 'my', 0.0D), (ca, cm) -> named_struct("
+             "'a', ca.a + cm.sign * cm.area, "
+             "'mx', ca.mx + cm.sign * coalesce(cm.mx, 0.0D), 'my', ca.my + cm.sign * coalesce(cm.my, 0.0D)))")
+    pts = all_points_sql(parts)
+    mean_x = f"try_divide(aggregate({pts}, 0.0D, (mxa, v) -> mxa + v.x), size({pts}))"
+    mean_y = f"try_divide(aggregate({pts}, 0.0D, (mya, v) -> mya + v.y), size({pts}))"
+    return (f"get(transform(array({total}), ct0 -> CASE WHEN ct0.a > 0 THEN "
+            f"named_struct('x', try_divide(ct0.mx, ct0.a), 'y', try_divide(ct0.my, ct0.a)) "
+            f"ELSE named_struct('x', {mean_x}, 'y', {mean_y}) END), 0)")
+
+
+def centroid(parts: str) -> Column:
+    """``struct<x, y>``: area centroid of a polygon geometry, or its vertex mean."""
+    return F.expr(centroid_sql(parts))
+
+
+def to_wkt(parts: str, gtype: str) -> Column:
     """Well-known text of a parsed Point, Polygon or MultiPolygon."""
-    def fmt_pt(p: Column) -> Column:
-        return F.concat_ws(" ", p["x"].cast("string"), p["y"].cast("string"))
-
-    def fmt_ring(r: Column) -> Column:
-        return F.concat(F.lit("("), F.array_join(F.transform(r, fmt_pt), ", "), F.lit(")"))
-
-    def fmt_poly(part: Column) -> Column:
-        return F.concat(F.lit("("), F.array_join(F.transform(part, fmt_ring), ", "), F.lit(")"))
-
-    return (
-        F.when(gtype == "Point", F.concat(F.lit("POINT ("), fmt_pt(F.get(F.get(F.get(parts, 0), 0), 0)), F.lit(")")))
-        .when(gtype == "Polygon", F.concat(F.lit("POLYGON "), fmt_poly(F.get(parts, 0))))
-        .when(gtype == "MultiPolygon",
-              F.concat(F.lit("MULTIPOLYGON ("), F.array_join(F.transform(parts, fmt_poly), ", "), F.lit(")")))
+    pt = "concat_ws(' ', cast(wv.x AS string), cast(wv.y AS string))"
+    ring = f"concat('(', array_join(transform(wr, wv -> {pt}), ', '), ')')"
+    poly = f"concat('(', array_join(transform(wp, wr -> {ring}), ', '), ')')"
+    return F.expr(
+        f"CASE WHEN {gtype} = 'Point' THEN concat('POINT (', "
+        f"concat_ws(' ', cast(get(get(get({parts}, 0), 0), 0).x AS string), cast(get(get(get({parts}, 0), 0), 0).y AS string)), ')') "
+        f"WHEN {gtype} = 'Polygon' THEN concat('POLYGON ', transform(array(get({parts}, 0)), wp -> {poly})[0]) "
+        f"WHEN {gtype} = 'MultiPolygon' THEN concat('MULTIPOLYGON (', array_join(transform({parts}, wp -> {poly}), ', '), ')') END"
     )

@@ -36,8 +36,8 @@ def parse_features(features: DataFrame) -> DataFrame:
         crs_fn.is_lonlat(F.col("declared_crs")).alias("declares_lonlat"),
         crs_fn.normalise_crs(F.col("declared_crs")).alias("epsg"),
     )
-    closed = geo.rings_closed(F.col("parts"))
-    in_range = geo.lonlat_in_range(F.col("parts"))
+    closed = geo.rings_closed("parts")
+    in_range = geo.lonlat_in_range("parts")
     reason = (
         F.when(F.col("class_id").isNull(), F.lit("no_class"))
         .when(F.col("parts").isNull(), F.lit("no_geometry"))
@@ -46,8 +46,8 @@ def parse_features(features: DataFrame) -> DataFrame:
     )
     return df.withColumns(
         {
-            "rings": F.when(F.col("parts").isNotNull(), geo.ring_count(F.col("parts"))),
-            "vertices": F.when(F.col("parts").isNotNull(), geo.vertex_count(F.col("parts"))),
+            "rings": F.when(F.col("parts").isNotNull(), geo.ring_count("parts")),
+            "vertices": F.when(F.col("parts").isNotNull(), geo.vertex_count("parts")),
             "reason": reason,
         }
     ).withColumns({
@@ -70,7 +70,7 @@ def usable_features(features: DataFrame) -> DataFrame:
     placed = parsed.withColumns({"f_zone": zone, "f_south": south}).filter(
         F.col("declares_lonlat") | F.col("f_zone").isNotNull()
     )
-    placed = placed.withColumn("_box", geo.bbox(F.col("parts")))
+    placed = placed.withColumn("_box", geo.bbox("parts"))
     from tessera.operators.spatial import with_lonlat_bbox  # local import avoids a cycle
 
     placed = with_lonlat_bbox(placed, "_box", "f_zone", "f_south", "_box_ll")

@@ -36,37 +36,31 @@ def with_lonlat_bbox(df: DataFrame, rect: str, zone: str, south: str, out: str,
     """Add ``out``: a conservative longitude/latitude box of the UTM rectangle ``rect``.
 
     Points are sampled along the rectangle's edges, inverse-projected from the
-    rectangle's zone, and bounded with a small margin.  The steps are separate
-    projections so that the projection formulas appear once in the plan.
+    rectangle's zone, and bounded with a small margin.
     """
-    r = F.col(rect)
-    frac = [i / samples for i in range(samples + 1)]
+    r = f"`{rect}`"
     pts = []
-    for t in frac:
-        x = r["xmin"] + (r["xmax"] - r["xmin"]) * F.lit(t)
-        y = r["ymin"] + (r["ymax"] - r["ymin"]) * F.lit(t)
-        pts += [F.struct(x.alias("x"), r["ymin"].alias("y")), F.struct(x.alias("x"), r["ymax"].alias("y")),
-                F.struct(r["xmin"].alias("x"), y.alias("y")), F.struct(r["xmax"].alias("x"), y.alias("y"))]
-    df = df.withColumn("_utm_pts", F.array(*pts))
-    df = df.withColumn("_ll_pts", crs_fn.unproject_points(F.col("_utm_pts"), F.col(zone), F.col(south))).drop("_utm_pts")
-    ll = F.col("_ll_pts")
-    return df.withColumn(out, F.when(F.col(zone).isNotNull(), F.struct(
-        (F.array_min(F.transform(ll, lambda p: p["x"])) - pad).alias("xmin"),
-        (F.array_min(F.transform(ll, lambda p: p["y"])) - pad).alias("ymin"),
-        (F.array_max(F.transform(ll, lambda p: p["x"])) + pad).alias("xmax"),
-        (F.array_max(F.transform(ll, lambda p: p["y"])) + pad).alias("ymax"),
-    ))).drop("_ll_pts")
-
-
-def _grid_cells(box: Column, cell: float) -> Column:
-    gx0 = F.floor(box["xmin"] / cell)
-    gx1 = F.floor(box["xmax"] / cell)
-    gy0 = F.floor(box["ymin"] / cell)
-    gy1 = F.floor(box["ymax"] / cell)
-    return F.flatten(F.transform(
-        F.sequence(gx0, gx1),
-        lambda gx: F.transform(F.sequence(gy0, gy1), lambda gy: F.struct(gx.alias("gx"), gy.alias("gy"))),
-    ))
+    for i in range(samples + 1):
+        t = crs_fn.lit(i / samples)
+        x = f"{r}.xmin + ({r}.xmax - {r}.xmin) * {t}"
+        y = f"{r}.ymin + ({r}.ymax - {r}.ymin) * {t}"
+        pts += [f"named_struct('x', {x}, 'y', {r}.ymin)", f"named_struct('x', {x}, 'y', {r}.ymax)",
+                f"named_struct('x', {r}.xmin, 'y', {y})", f"named_struct('x', {r}.xmax, 'y', {y})"]
+    df = df.withColumn("_ll_pts", crs_fn.unproject_points(f"array({', '.join(pts)})", f"`{zone}`", f"`{south}`"))
+    p = crs_fn.lit(pad)
+    box = (f"CASE WHEN `{zone}` IS NOT NULL THEN named_struct("
+           f"'xmin', array_min(transform(_ll_pts, v -> v.x)) - {p}, 'ymin', array_min(transform(_ll_pts, v -> v.y)) - {p}, "
+           f"'xmax', array_max(transform(_ll_pts, v -> v.x)) + {p}, 'ymax', array_max(transform(_ll_pts, v -> v.y)) + {p}) END")
+    return df.withColumn(out, F.expr(box)).drop("_ll_pts")
+
+
+def _grid_cells(box: str, cell: float) -> Column:
+    c = crs_fn.lit(cell)
+    return F.expr(
+        f"flatten(transform(sequence(cast(floor({box}.xmin / {c}) AS long), cast(floor({box}.xmax / {c}) AS long)), "
+        f"gx -> transform(sequence(cast(floor({box}.ymin / {c}) AS long), cast(floor({box}.ymax / {c}) AS long)), "
+        f"gy -> named_struct('gx', gx, 'gy', gy))))"
+    )
 
 
 def bbox_candidates(left: DataFrame, right: DataFrame, left_box: str, right_box: str,
@@ -76,9 +70,9 @@ def bbox_candidates(left: DataFrame, right: DataFrame, left_box: str, right_box:
     Both inputs must have distinct column names.  Boxes are
     ``struct<xmin, ymin, xmax, ymax>`` in the same planar coordinates.
     """
-    lx = left.withColumn("_lc", F.explode(_grid_cells(F.col(left_box), cell))).select(
+    lx = left.withColumn("_lc", F.explode(_grid_cells(f"`{left_box}`", cell))).select(
         "*", F.col("_lc.gx").alias("_gx"), F.col("_lc.gy").alias("_gy")).drop("_lc")
-    rx = right.withColumn("_rc", F.explode(_grid_cells(F.col(right_box), cell))).select(
+    rx = right.withColumn("_rc", F.explode(_grid_cells(f"`{right_box}`", cell))).select(
         "*", F.col("_rc.gx").alias("_rgx"), F.col("_rc.gy").alias("_rgy")).drop("_rc")
     lb, rb = F.col(left_box), F.col(right_box)
     overlap = (
@@ -124,18 +118,16 @@ def window_feature_pairs(windows: DataFrame, features: DataFrame, cell: float =
     # Project each feature once per zone it meets, not once per window.
     targets = cand.select("file_name", "feature_no", "zone", "south").distinct()
     geoms = features.select("file_name", "feature_no", "declares_lonlat", "parts")
+    ring = crs_fn.project_points_sql("pr", "zone", "south")
     projected = targets.join(geoms, ["file_name", "feature_no"]).select(
         "file_name", "feature_no", "zone", "south",
-        F.when(
-            F.col("declares_lonlat"),
-            F.transform(F.col("parts"), lambda part: F.transform(
-                part, lambda ring: crs_fn.project_points(ring, F.col("zone"), F.col("south")))),
-        ).otherwise(F.col("parts")).alias("utm_parts"),
+        F.expr(f"CASE WHEN declares_lonlat THEN transform(parts, pp -> transform(pp, pr -> {ring})) "
+               f"ELSE parts END").alias("utm_parts"),
     ).select(
         "file_name", "feature_no", "zone", "south",
-        geo.edges(F.col("utm_parts")).alias("edges"),
+        geo.edges("utm_parts").alias("edges"),
         F.size(F.col("utm_parts")).alias("nparts"),
-        geo.bbox(F.col("utm_parts")).alias("f_bbox"),
+        geo.bbox("utm_parts").alias("f_bbox"),
     )
     return cand.join(projected, ["file_name", "feature_no", "zone", "south"])
 
@@ -146,13 +138,11 @@ def tile_polygon_join(windows: DataFrame, features: DataFrame, cell: float = DEF
     e = F.col("extent")
     fb = F.col("f_bbox")
     box_meet = (fb["xmin"] <= e["xmax"]) & (e["xmin"] <= fb["xmax"]) & (fb["ymin"] <= e["ymax"]) & (e["ymin"] <= fb["ymax"])
-    return pairs.filter(
-        box_meet & geo.geometry_meets_rect(F.col("edges"), F.col("nparts"), e["xmin"], e["ymin"], e["xmax"], e["ymax"])
-    )
+    return pairs.filter(box_meet & geo.geometry_meets_rect(
+        "edges", "nparts", "extent.xmin", "extent.ymin", "extent.xmax", "extent.ymax"))
 
 
-def inside_cells(edges: Column, nparts: Column, f_bbox: Column, extent: Column, cols: Column,
-                 rows: Column) -> Column:
+def inside_cells(edges: str, nparts: str, f_bbox: str, extent: str, cols: str, rows: str) -> Column:
     """Cells of a window whose centre lies inside a geometry (even-odd, parts united).
 
     Scanline form: for each row of cell centres that the geometry's box spans,
@@ -161,35 +151,22 @@ def inside_cells(edges: Column, nparts: Column, f_bbox: Column, extent: Column,
     linear in the edge count, and only covered cells are produced.  Returns
     ``array<struct<column_index:int, row_index:int>>``.
     """
-    cw = (extent["xmax"] - extent["xmin"]) / cols
-    ch = (extent["ymax"] - extent["ymin"]) / rows
-    r_lo = F.greatest(F.floor((extent["ymax"] - f_bbox["ymax"]) / ch - 0.5), F.lit(0)).cast("int")
-    r_hi = F.least(F.ceil((extent["ymax"] - f_bbox["ymin"]) / ch - 0.5), rows - 1).cast("int")
-
-    def col_ranges(xs: Column) -> Column:
-        npairs = (F.size(xs) / 2).cast("int")
-
-        def rng(k: Column) -> Column:
-            lo = F.greatest(F.ceil((xs[2 * k] - extent["xmin"]) / cw - 0.5), F.lit(0)).cast("int")
-            hi = F.least(F.ceil((xs[2 * k + 1] - extent["xmin"]) / cw - 0.5) - 1, cols - 1).cast("int")
-            return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
-
-        return F.when(npairs > 0, F.flatten(F.transform(F.sequence(F.lit(0), npairs - 1), rng))).otherwise(
-            F.array().cast("array<int>"))
-
-    def row_cells(r: Column) -> Column:
-        yc = extent["ymax"] - (r + 0.5) * ch
-        crossing = F.filter(edges, lambda e: (e["y1"] > yc) != (e["y2"] > yc))
-        per_part = F.transform(
-            F.sequence(F.lit(0), F.greatest(nparts - 1, F.lit(0))),
-            lambda p: F.array_sort(F.transform(
-                F.filter(crossing, lambda e: e["p"] == p),
-                lambda e: e["x1"] + F.try_divide((yc - e["y1"]) * (e["x2"] - e["x1"]), e["y2"] - e["y1"]),
-            )),
-        )
-        cols_in = F.array_distinct(F.flatten(F.transform(per_part, col_ranges)))
-        return F.transform(cols_in, lambda c: F.struct(c.alias("column_index"), r.cast("int").alias("row_index")))
-
-    return F.when(
-        r_lo <= r_hi, F.flatten(F.transform(F.sequence(r_lo, r_hi), row_cells))
-    ).otherwise(F.array().cast("array<struct<column_index:int,row_index:int>>"))
+    e, fb = extent, f_bbox
+    cw = f"(({e}.xmax - {e}.xmin) / {cols})"
+    ch = f"(({e}.ymax - {e}.ymin) / {rows})"
+    r_lo = f"cast(greatest(floor(({e}.ymax - {fb}.ymax) / {ch} - 0.5D), 0) AS int)"
+    r_hi = f"cast(least(ceil(({e}.ymax - {fb}.ymin) / {ch} - 0.5D), {rows} - 1) AS int)"
+    yc = f"({e}.ymax - (sr + 0.5D) * {ch})"
+    xs = (f"array_sort(transform(filter({edges}, se -> se.p = sp AND ((se.y1 > {yc}) != (se.y2 > {yc}))), "
+          f"se -> se.x1 + try_divide(({yc} - se.y1) * (se.x2 - se.x1), se.y2 - se.y1)))")
+    lo = f"cast(greatest(ceil((get(sx, 2 * sk) - {e}.xmin) / {cw} - 0.5D), 0) AS int)"
+    hi = f"cast(least(ceil((get(sx, 2 * sk + 1) - {e}.xmin) / {cw} - 0.5D) - 1, {cols} - 1) AS int)"
+    ranges = (f"CASE WHEN size(sx) >= 2 THEN flatten(transform(sequence(0, cast(size(sx) / 2 AS int) - 1), "
+              f"sk -> CASE WHEN {lo} <= {hi} THEN sequence({lo}, {hi}) ELSE cast(array() AS array<int>) END)) "
+              f"ELSE cast(array() AS array<int>) END")
+    row_cells = (f"transform(array_distinct(flatten(transform(transform(sequence(0, greatest({nparts} - 1, 0)), "
+                 f"sp -> {xs}), sx -> {ranges}))), sc -> named_struct('column_index', sc, 'row_index', sr))")
+    return F.expr(
+        f"CASE WHEN {r_lo} <= {r_hi} THEN flatten(transform(sequence({r_lo}, {r_hi}), sr -> {row_cells})) "
+        f"ELSE cast(array() AS array<struct<column_index:int,row_index:int>>) END"
+    )

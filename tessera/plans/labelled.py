@@ -47,8 +47,7 @@ def window_feature_cells(windows: DataFrame, features: DataFrame) -> DataFrame:
     with_dims = pairs.join(dims, WINDOW_KEY)
     return with_dims.withColumn(
         "cells",
-        spatial.inside_cells(F.col("edges"), F.col("nparts"), F.col("f_bbox"), F.col("extent"),
-                             F.col("cols"), F.col("rows")),
+        spatial.inside_cells("edges", "nparts", "f_bbox", "extent", "cols", "rows"),
     )
 
 
@@ -117,8 +116,7 @@ def rasterize(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = spatial.tile_polygon_join(windows, feats)
     dims = windows.select(*WINDOW_KEY, F.col("scl.cols").alias("cols"), F.col("scl.rows").alias("rows"))
     p = pairs.join(dims, WINDOW_KEY).withColumn(
-        "cells", spatial.inside_cells(F.col("edges"), F.col("nparts"), F.col("f_bbox"), F.col("extent"),
-                                      F.col("cols"), F.col("rows")))
+        "cells", spatial.inside_cells("edges", "nparts", "f_bbox", "extent", "cols", "rows"))
     positions = F.array_sort(F.transform(F.col("cells"), lambda c: c["row_index"] * F.col("cols") + c["column_index"]))
     return p.select(
         *WINDOW_KEY, "file_name", "feature_no",

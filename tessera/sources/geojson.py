@@ -47,5 +47,5 @@ def describe_features(features: DataFrame) -> DataFrame:
         "declared_crs",
         F.col("g_type").alias("geom_type"),
         F.when(F.col("g_type") == "Point", F.lit(None).cast("int")).otherwise(F.size("g_parts")).cast("int").alias("parts"),
-        F.when(F.col("g_parts").isNotNull(), geo.vertex_count(F.col("g_parts"))).cast("int").alias("vertices"),
+        F.when(F.col("g_parts").isNotNull(), geo.vertex_count("g_parts")).cast("int").alias("vertices"),
     )
