@@ -170,3 +170,17 @@ def scene_index_upsert(spark: SparkSession, data_dir: str, table_dir: str | None
     table.merge(delivered)
     state = table.merge(delivered)
     return scene_table_view(state)
+
+
+# Reference SQL (DuckDB dialect) for the scene table after upserting the catalog.
+SCENE_INDEX_UPSERT_SQL = """
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY processed DESC, scene_id DESC) AS n,
+         COUNT(*) OVER (PARTITION BY product_id) AS versions,
+         LIST(scene_id) OVER (PARTITION BY product_id) AS ids
+  FROM scene_index)
+SELECT product_id, scene_id, collection, grid_id, acquired, processed, cloud_cover, crs,
+       CAST(versions AS INTEGER) AS versions,
+       list_sort(list_filter(ids, lambda x: x <> scene_id)) AS superseded
+FROM ranked WHERE n = 1
+"""

@@ -269,3 +269,129 @@ def band_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) ->
         F.percentile_approx("v", [0.03, 0.97], accuracy).alias("q"),
     )
     return q.select("band", "count", F.col("q")[0].cast("int").alias("q03"), F.col("q")[1].cast("int").alias("q97"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what some of the jobs above return, for tests of those jobs.
+# ---------------------------------------------------------------------------
+
+_DISTINCT_WINDOWS = "SELECT DISTINCT ON (scene_id, tile_col, tile_row) * FROM scene_tiles"
+
+TILE_SUM_SQL = f"""
+WITH w AS ({_DISTINCT_WINDOWS}),
+c AS (SELECT scene_id, tile_col, tile_row, b04.nodata AS nd, UNNEST(b04.cells) AS v FROM w)
+SELECT scene_id, tile_col, tile_row,
+       CAST(COALESCE(SUM(v) FILTER (WHERE v IS NOT NULL AND (nd IS NULL OR v <> nd)), 0) AS BIGINT) AS red_sum
+FROM c GROUP BY scene_id, tile_col, tile_row
+"""
+
+TILE_MAX_SQL = f"""
+WITH w AS ({_DISTINCT_WINDOWS}),
+c AS (SELECT scene_id, tile_col, tile_row, b04.nodata AS nd, UNNEST(b04.cells) AS v FROM w)
+SELECT scene_id, tile_col, tile_row,
+       CAST(MAX(v) FILTER (WHERE v IS NOT NULL AND (nd IS NULL OR v <> nd)) AS INTEGER) AS red_max
+FROM c GROUP BY scene_id, tile_col, tile_row
+"""
+
+EMPTY_CHIP_FILTER_SQL = f"""
+WITH w AS ({_DISTINCT_WINDOWS}),
+c AS (SELECT scene_id, tile_col, tile_row, b04.nodata AS nd, UNNEST(b04.cells) AS v FROM w WHERE b04 IS NOT NULL)
+SELECT scene_id, tile_col, tile_row,
+       CAST(MAX(v) FILTER (WHERE v IS NOT NULL AND (nd IS NULL OR v <> nd) AND v > 0) AS INTEGER) AS red_max
+FROM c GROUP BY scene_id, tile_col, tile_row
+HAVING MAX(v) FILTER (WHERE v IS NOT NULL AND (nd IS NULL OR v <> nd) AND v > 0) IS NOT NULL
+"""
+
+TILE_DIMENSIONS_SQL = f"""
+SELECT scene_id, tile_col, tile_row, b04.cols AS cols, b04.rows AS rows FROM ({_DISTINCT_WINDOWS})
+"""
+
+TILE_CLAMP_SQL = f"""
+WITH w AS ({_DISTINCT_WINDOWS} WHERE b08 IS NOT NULL),
+c AS (SELECT scene_id, tile_col, tile_row, b08.nodata AS nd, UNNEST(b08.cells) AS v FROM w),
+k AS (SELECT scene_id, tile_col, tile_row, v, LEAST(GREATEST(v, 200), 4000) AS cv
+      FROM c WHERE v IS NOT NULL AND (nd IS NULL OR v <> nd))
+SELECT w.scene_id, w.tile_col, w.tile_row,
+       CAST(COUNT(k.v) AS INTEGER) AS valid,
+       CAST(COUNT(*) FILTER (WHERE k.v <> k.cv) AS INTEGER) AS clamped,
+       CAST(COALESCE(SUM(k.cv), 0) AS BIGINT) AS total
+FROM w LEFT JOIN k USING (scene_id, tile_col, tile_row)
+GROUP BY w.scene_id, w.tile_col, w.tile_row
+"""
+
+TILE_CONVERT_TYPE_SQL = f"""
+WITH w AS ({_DISTINCT_WINDOWS}),
+c AS (SELECT scene_id, tile_col, tile_row, b04.nodata AS nd, UNNEST(b04.cells) AS v FROM w),
+k AS (SELECT *, CASE WHEN v IS NULL OR (nd IS NOT NULL AND v = nd) OR v < 0 OR v > 255 THEN NULL ELSE v END AS cv FROM c)
+SELECT scene_id, tile_col, tile_row, 'uint8' AS cell_type,
+       CAST(COUNT(cv) AS INTEGER) AS kept, CAST(COUNT(*) - COUNT(cv) AS INTEGER) AS nulls,
+       CAST(COALESCE(SUM(cv), 0) AS BIGINT) AS total
+FROM k GROUP BY scene_id, tile_col, tile_row
+"""
+
+CLOUD_FREE_FRACTION_SQL = f"""
+WITH w AS ({_DISTINCT_WINDOWS}),
+c AS (SELECT scene_id, UNNEST(scl.cells) AS s FROM w),
+a AS (SELECT scene_id, COUNT(*) FILTER (WHERE s <> 0) AS data_cells,
+             COUNT(*) FILTER (WHERE s NOT IN (0, 1, 8, 9, 10)) AS clear_cells
+      FROM c GROUP BY scene_id)
+SELECT a.scene_id, a.data_cells, a.clear_cells,
+       CASE WHEN a.data_cells = 0 THEN NULL ELSE a.clear_cells / a.data_cells END AS clear_fraction,
+       i.cloud_cover AS catalog_cloud
+FROM a LEFT JOIN scene_index i USING (scene_id)
+"""
+
+SCENE_BAND_STATS_SQL = f"""
+WITH w AS ({_DISTINCT_WINDOWS}),
+c AS (
+  SELECT scene_id, 'b02' AS band, b02.nodata AS nd, UNNEST(b02.cells) AS v FROM w WHERE b02 IS NOT NULL
+  UNION ALL SELECT scene_id, 'b03', b03.nodata, UNNEST(b03.cells) FROM w WHERE b03 IS NOT NULL
+  UNION ALL SELECT scene_id, 'b04', b04.nodata, UNNEST(b04.cells) FROM w WHERE b04 IS NOT NULL
+  UNION ALL SELECT scene_id, 'b08', b08.nodata, UNNEST(b08.cells) FROM w WHERE b08 IS NOT NULL)
+SELECT scene_id, band, COUNT(*) AS count, CAST(MIN(v) AS INTEGER) AS min, CAST(MAX(v) AS INTEGER) AS max,
+       AVG(v) AS mean
+FROM c WHERE v IS NOT NULL AND (nd IS NULL OR v <> nd)
+GROUP BY scene_id, band
+"""
+
+EXPLODE_TILES_SQL = f"""
+WITH w AS ({_DISTINCT_WINDOWS}),
+p AS (SELECT w.*, UNNEST(range(scl.cols * scl.rows)) AS pos FROM w)
+SELECT scene_id, tile_col, tile_row,
+       CAST(pos % scl.cols AS INTEGER) AS column_index, CAST(pos // scl.cols AS INTEGER) AS row_index,
+       CASE WHEN scl.nodata IS NOT NULL AND scl.cells[pos + 1] = scl.nodata THEN NULL ELSE scl.cells[pos + 1] END AS scl,
+       CASE WHEN b02.cells[pos + 1] = b02.nodata THEN NULL ELSE b02.cells[pos + 1] END AS b02,
+       CASE WHEN b03.cells[pos + 1] = b03.nodata THEN NULL ELSE b03.cells[pos + 1] END AS b03,
+       CASE WHEN b04.cells[pos + 1] = b04.nodata THEN NULL ELSE b04.cells[pos + 1] END AS b04,
+       CASE WHEN b08.cells[pos + 1] = b08.nodata THEN NULL ELSE b08.cells[pos + 1] END AS b08
+FROM p
+"""
+
+NODATA_FILTER_SQL = f"""
+SELECT scene_id, tile_col, tile_row, column_index, row_index, b04 FROM ({EXPLODE_TILES_SQL})
+WHERE b02 IS NOT NULL AND b03 IS NOT NULL AND b04 IS NOT NULL AND b08 IS NOT NULL
+"""
+
+DISTINCT_CRS_SQL = f"""
+SELECT 'EPSG:' || CAST(32600 + CAST(regexp_extract(lower(crs), '\\+zone=(\\d+)', 1) AS INTEGER) AS VARCHAR) AS crs,
+       COUNT(*) AS windows
+FROM ({_DISTINCT_WINDOWS}) GROUP BY 1
+"""
+
+BAND_HISTOGRAM_SQL = f"""
+WITH w AS ({_DISTINCT_WINDOWS}),
+c AS (
+  SELECT 'b02' AS band, b02.nodata AS nd, UNNEST(b02.cells) AS v FROM w WHERE b02 IS NOT NULL
+  UNION ALL SELECT 'b03', b03.nodata, UNNEST(b03.cells) FROM w WHERE b03 IS NOT NULL
+  UNION ALL SELECT 'b04', b04.nodata, UNNEST(b04.cells) FROM w WHERE b04 IS NOT NULL
+  UNION ALL SELECT 'b08', b08.nodata, UNNEST(b08.cells) FROM w WHERE b08 IS NOT NULL),
+v AS (SELECT band, v FROM c WHERE v IS NOT NULL AND (nd IS NULL OR v <> nd)),
+r AS (SELECT band, MIN(v) AS lo, MAX(v) AS hi FROM v GROUP BY band),
+b AS (SELECT v.band, r.lo, r.hi,
+             CASE WHEN r.hi = r.lo THEN 1 ELSE LEAST(CAST(FLOOR((v.v - r.lo) / ((r.hi - r.lo) / 50.0)) AS INTEGER) + 1, 50) END AS bin
+      FROM v JOIN r USING (band))
+SELECT band, CAST(bin AS INTEGER) AS bin, lo + (bin - 1) * (hi - lo) / 50.0 AS lower, lo + bin * (hi - lo) / 50.0 AS upper,
+       COUNT(*) AS count
+FROM b GROUP BY band, bin, lo, hi
+"""
