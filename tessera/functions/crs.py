@@ -179,7 +179,7 @@ def unproject_points(points: str, zone: str, south: str | None = None) -> Column
 
 
 def lonlat_to_utm(lon: str, lat: str, zone: str, south: str | None = None) -> Column:
-    """One position projected to UTM, as ``struct<x, y>``."""
+    """One position projected to UTM, as ``struct<x, y>`` (for few rows; see :func:`with_utm`)."""
     return F.expr(f"get({project_points_sql(f'array(named_struct({chr(39)}x{chr(39)}, {lon}, {chr(39)}y{chr(39)}, {lat}))', zone, south)}, 0)")
 
 
@@ -188,6 +188,30 @@ def utm_to_lonlat(x: str, y: str, zone: str, south: str | None = None) -> Column
     return F.expr(f"get({unproject_points_sql(f'array(named_struct({chr(39)}x{chr(39)}, {x}, {chr(39)}y{chr(39)}, {y}))', zone, south)}, 0)")
 
 
+def with_utm(df, lon: str, lat: str, zone: str, south: str | None, x_out: str, y_out: str):
+    """Add UTM ``x_out``/``y_out`` for per-row positions, as plain column stages.
+
+    Unlike the array forms, these stages contain no lambdas, so they compile
+    into whole-stage code; use them when every row carries its own position.
+    """
+    e = lit(_E)
+    df = df.withColumns({
+        "_tm_lam": F.expr(f"radians({lon} - ({zone} * 6 - 183))"),
+        "_tm_tau": F.expr(f"sinh(atanh(sin(radians({lat}))) - {e} * atanh({e} * sin(radians({lat}))))"),
+    })
+    df = df.withColumns({
+        "_tm_xi": F.expr("atan2(_tm_tau, cos(_tm_lam))"),
+        "_tm_eta": F.expr("atanh(sin(_tm_lam) / sqrt(1.0D + _tm_tau * _tm_tau))"),
+    })
+    xs = " + ".join(f"{lit(a)} * cos({2 * j}.0D * _tm_xi) * sinh({2 * j}.0D * _tm_eta)" for j, a in enumerate(_ALPHA, 1))
+    ys = " + ".join(f"{lit(a)} * sin({2 * j}.0D * _tm_xi) * cosh({2 * j}.0D * _tm_eta)" for j, a in enumerate(_ALPHA, 1))
+    k0a = lit(UTM_K0 * _A)
+    return df.withColumns({
+        x_out: F.expr(f"{lit(UTM_FALSE_EASTING)} + {k0a} * (_tm_eta + {xs})"),
+        y_out: F.expr(f"{k0a} * (_tm_xi + {ys}) + {_false_northing_sql(south)}"),
+    }).drop("_tm_lam", "_tm_tau", "_tm_xi", "_tm_eta")
+
+
 def lonlat_to_web_mercator(lon: Column, lat: Column) -> tuple[Column, Column]:
     x = F.lit(WEB_MERCATOR_R) * F.radians(lon)
     y = F.lit(WEB_MERCATOR_R) * F.log(F.tan(F.lit(math.pi / 4) + F.radians(lat) / 2))
