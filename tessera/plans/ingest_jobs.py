@@ -144,7 +144,31 @@ class SceneTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.version = 0
+        self.version = max(self._versions_on_disk(), default=0)
+
+    def _versions_on_disk(self) -> list[int]:
+        """Version numbers of complete versions already written (those with a _SUCCESS marker)."""
+        from tessera.sources.geotiff import _fs_and_path
+
+        fs, root = _fs_and_path(self.path)
+        found = []
+        if fs is None:
+            import os
+
+            if not os.path.isdir(root):
+                return []
+            names = os.listdir(root)
+            done = {n for n in names if os.path.exists(os.path.join(root, n, "_SUCCESS"))}
+        else:
+            from pyarrow import fs as pafs
+
+            infos = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
+            names = [i.base_name for i in infos]
+            done = {n for n in names if fs.get_file_info(f"{root}/{n}/_SUCCESS").type != pafs.FileType.NotFound}
+        for n in names:
+            if n.startswith("v") and n[1:].isdigit() and n in done:
+                found.append(int(n[1:]))
+        return found
 
     def current(self) -> DataFrame | None:
         if self.version == 0:
@@ -161,14 +185,14 @@ class SceneTable:
 def scene_index_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the delivered catalog into the scene table, then merge it again.
 
-    The second merge of the same rows shows the upsert is idempotent; the
-    returned table is the state after both merges.
+    The second merge of the same rows (through a freshly opened table) shows
+    the upsert is idempotent; the returned table is the state after both.
     """
     tune(spark)
-    table = SceneTable(spark, table_dir or new_work_dir(spark, "scene-table"))
+    path = table_dir or new_work_dir(spark, "scene-table")
     delivered = tables.scene_index(spark, data_dir)
-    table.merge(delivered)
-    state = table.merge(delivered)
+    SceneTable(spark, path).merge(delivered)
+    state = SceneTable(spark, path).merge(delivered)
     return scene_table_view(state)
 
 

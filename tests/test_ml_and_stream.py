@@ -109,3 +109,23 @@ def test_pipeline_stages_round_trip(spark, tmp_path):
     loaded = PipelineModel.load(path)
     df = spark.createDataFrame([(1, None), (2, 3)], "id int, a int")
     assert loaded.transform(df).count() == 1
+
+
+def test_scene_table_merges_are_order_free_and_idempotent(spark, sf01, tmp_path):
+    from tessera.plans import ingest_jobs
+    from tessera.sources import tables
+
+    rows = tables.scene_index(spark, sf01)
+    early = rows.filter(F.col("processed") < "2020-06-01")
+    late = rows.filter(F.col("processed") >= "2020-06-01")
+    a = ingest_jobs.SceneTable(spark, str(tmp_path / "a"))
+    a.merge(late)
+    ingest_jobs.SceneTable(spark, str(tmp_path / "a")).merge(early)
+    b = ingest_jobs.SceneTable(spark, str(tmp_path / "b"))
+    b.merge(rows)
+    b2 = ingest_jobs.SceneTable(spark, str(tmp_path / "b"))
+    assert b2.version == 1
+    b2.merge(rows)
+    va = ingest_jobs.scene_table_view(ingest_jobs.SceneTable(spark, str(tmp_path / "a")).current())
+    vb = ingest_jobs.scene_table_view(b2.current())
+    assert sorted(map(tuple, va.collect())) == sorted(map(tuple, vb.collect()))
