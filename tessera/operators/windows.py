@@ -55,26 +55,35 @@ def explode_cells(
     """One row per cell position of each window, with one value column per band.
 
     ``column_index = pos mod cols`` and ``row_index = pos div cols``, using the
-    dimensions of ``shape_from`` (default: the first band).  Values equal to a
-    tile's NoData, or in a NULL tile, are NULL.
+    dimensions of ``shape_from`` (default: the first band), which also fixes
+    the number of rows per window.  Values equal to a tile's NoData, NaN, or in
+    a NULL tile are NULL.  The band arrays are zipped and ``posexplode``-d, so
+    the whole step compiles to generated code.
     """
-    shape = F.col(shape_from or bands[0])
-    n = shape["cols"] * shape["rows"]
-    cols = shape["cols"]
-
-    def cell(i: Column) -> Column:
-        fields = [
-            (i % cols).cast("int").alias("column_index"),
-            F.floor(i / cols).cast("int").alias("row_index"),
-        ]
-        fields += [tf.cell_at(b, i).alias(b) for b in bands]
-        return F.struct(*fields)
-
-    return windows.select(
-        *keep, F.inline(F.transform(F.sequence(F.lit(0), n - 1), cell))
+    shape = shape_from or bands[0]
+    n = F.col(f"{shape}.cols") * F.col(f"{shape}.rows")
+    zipped = F.arrays_zip(*[
+        F.coalesce(F.col(f"{b}.cells"), F.array_repeat(F.lit(None).cast(_cell_type(windows, b)), n)).alias(b)
+        for b in bands
+    ])
+    z = windows.select(
+        *keep,
+        F.col(f"{shape}.cols").alias("_cols"), n.alias("_n"),
+        *[F.col(f"{b}.nodata").alias(f"_nd_{b}") for b in bands],
+        F.posexplode(zipped).alias("_pos", "_v"),
+    ).filter(F.col("_pos") < F.col("_n"))
+    return z.select(
+        *keep,
+        (F.col("_pos") % F.col("_cols")).cast("int").alias("column_index"),
+        F.floor(F.col("_pos") / F.col("_cols")).cast("int").alias("row_index"),
+        *[tf.valid_or_null(F.col("_v")[b], F.col(f"_nd_{b}")).alias(b) for b in bands],
     )
 
 
+def _cell_type(df: DataFrame, band: str) -> str:
+    return df.schema[band].dataType["cells"].dataType.elementType.simpleString()
+
+
 def assemble_tiles(
     cells: DataFrame,
     keys: Sequence[str],
