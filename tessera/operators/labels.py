@@ -85,8 +85,7 @@ def label_ingest_report(features: DataFrame) -> DataFrame:
     """One row per feature with its validation outcome."""
     p = parse_features(features)
     return p.select(
-        "file_name", "feature_no", "class_id",
-        F.when(F.col("parts").isNotNull(), F.col("geom_type")).alias("geom_type"),
+        "file_name", "feature_no", "class_id", "geom_type",
         F.col("rings").cast("int").alias("rings"),
         F.col("vertices").cast("int").alias("vertices"),
         "usable", "reason",
