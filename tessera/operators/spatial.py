@@ -27,7 +27,7 @@ from tessera.operators.windows import WINDOW_KEY
 DEFAULT_CELL_DEG = 0.02
 # Sampled points per rectangle edge when mapping a UTM rectangle to lon/lat,
 # and the margin (degrees) added to cover the curvature between samples.
-EDGE_SAMPLES = 8
+EDGE_SAMPLES = 2
 LONLAT_PAD = 1e-4
 
 
