@@ -93,7 +93,8 @@ def placed_windows(windows: DataFrame) -> DataFrame:
     are left out.
     """
     epsg = crs_fn.normalise_crs(F.col("crs"))
-    w = windows.select(*WINDOW_KEY, "extent", epsg.alias("epsg")).withColumns(
+    size = [c for c in ("cols", "rows") if c in windows.columns]
+    w = windows.select(*WINDOW_KEY, "extent", *size, epsg.alias("epsg")).withColumns(
         {"zone": crs_fn.utm_zone_of(F.col("epsg")), "south": crs_fn.utm_south_of(F.col("epsg"))}
     ).filter(F.col("zone").isNotNull())
     return with_lonlat_bbox(w, "extent", "zone", "south", "w_bbox_ll")
@@ -113,7 +114,8 @@ def window_feature_pairs(windows: DataFrame, features: DataFrame, cell: float =
     # Features declared in a UTM zone only meet windows of that zone.
     cand = cand.filter(
         F.col("declares_lonlat") | ((F.col("f_zone") == F.col("zone")) & (F.col("f_south") == F.col("south")))
-    ).select(*WINDOW_KEY, "extent", "zone", "south", "file_name", "feature_no", "class_id")
+    ).select(*WINDOW_KEY, "extent", *[c for c in ("cols", "rows") if c in windows.columns],
+             "zone", "south", "file_name", "feature_no", "class_id")
 
     # Project each feature once per zone it meets, not once per window.
     targets = cand.select("file_name", "feature_no", "zone", "south").distinct()

@@ -38,6 +38,17 @@ def distinct_windows(tiles: DataFrame, columns: Sequence[str] | None = None) ->
     return tiles.dropDuplicates(WINDOW_KEY)
 
 
+def window_meta(tiles: DataFrame) -> DataFrame:
+    """Distinct windows with only their georeferencing and size.
+
+    Reads ``crs``, ``extent`` and the classification tile's ``cols``/``rows``
+    (Parquet nested-field pruning leaves the cell arrays unread), so placing
+    windows costs a shuffle of a few numbers per window.
+    """
+    return tiles.select(*WINDOW_KEY, "crs", "extent", F.col("scl.cols").alias("cols"),
+                        F.col("scl.rows").alias("rows")).dropDuplicates(WINDOW_KEY)
+
+
 def with_zone(windows: DataFrame, crs_col: str = "crs") -> DataFrame:
     """Add the normalised ``EPSG:n`` code and the UTM ``zone``/``south`` columns."""
     code = crs_fn.normalise_crs(F.col(crs_col))

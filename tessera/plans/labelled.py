@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions import tiles as tf
 from tessera.operators import spatial
 from tessera.operators.labels import usable_features
-from tessera.operators.windows import BANDS, WINDOW_KEY, distinct_windows
+from tessera.operators.windows import BANDS, WINDOW_KEY, distinct_windows, window_meta
 from tessera.session import tune
 from tessera.sources import tables
 
@@ -31,42 +31,41 @@ LABELLED_COLUMNS = [
 ]
 
 
-def _windows(spark: SparkSession, data_dir: str, bands: list[str]) -> DataFrame:
+def _tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     tune(spark)
-    return distinct_windows(tables.scene_tiles(spark, data_dir), ["crs", "extent", "scl", *bands])
+    return tables.scene_tiles(spark, data_dir)
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_features(tables.label_features(spark, data_dir))
 
 
-def window_feature_cells(windows: DataFrame, features: DataFrame) -> DataFrame:
-    """(window, feature) pairs with the array of window cells inside the feature."""
-    pairs = spatial.window_feature_pairs(spatial.placed_windows(windows), features)
-    dims = windows.select(*WINDOW_KEY, F.col("scl.cols").alias("cols"), F.col("scl.rows").alias("rows"))
-    with_dims = pairs.join(dims, WINDOW_KEY)
-    return with_dims.withColumn(
-        "cells",
-        spatial.inside_cells("edges", "nparts", "f_bbox", "extent", "cols", "rows"),
-    )
+def window_feature_cells(meta: DataFrame, features: DataFrame) -> DataFrame:
+    """(window, feature) pairs with the array of window cells inside the feature.
+
+    ``meta`` comes from :func:`tessera.operators.windows.window_meta`.
+    """
+    pairs = spatial.window_feature_pairs(spatial.placed_windows(meta), features)
+    return pairs.withColumn("cells", spatial.inside_cells("edges", "nparts", "f_bbox", "extent", "cols", "rows"))
 
 
-def labelled_cells(windows: DataFrame, features: DataFrame, bands: list[str] = BANDS,
+def labelled_cells(tiles: DataFrame, features: DataFrame, bands: list[str] = BANDS,
                    cloud_mask: bool = True) -> DataFrame:
-    """One row per (window cell, feature) with the cell centre inside the feature."""
-    pairs = window_feature_cells(windows, features).select(
+    """One row per (window cell, feature) with the cell centre inside the feature.
+
+    Pairs and their cells come from the small window metadata; band values are
+    then picked from the deduplicated band tiles with one equi-join on the
+    window key (skipped when neither bands nor the cloud mask are needed).
+    """
+    pairs = window_feature_cells(window_meta(tiles), features).select(
         *WINDOW_KEY, "file_name", "feature_no", "class_id", "cols", F.explode("cells").alias("cell"))
-    band_tiles = windows.select(*WINDOW_KEY, "scl", *bands)
-    cells = pairs.join(band_tiles, WINDOW_KEY)
+    base = [*WINDOW_KEY, F.col("cell.column_index").alias("column_index"), F.col("cell.row_index").alias("row_index"),
+            "file_name", "feature_no", "class_id"]
+    if not bands and not cloud_mask:
+        return pairs.select(*base)
+    cells = pairs.join(distinct_windows(tiles, ["scl", *bands]), WINDOW_KEY)
     pos = F.col("cell.row_index") * F.col("cols") + F.col("cell.column_index")
-    out = cells.select(
-        *WINDOW_KEY,
-        F.col("cell.column_index").alias("column_index"),
-        F.col("cell.row_index").alias("row_index"),
-        "file_name", "feature_no", "class_id",
-        tf.cell_at("scl", pos).alias("_scl"),
-        *[tf.cell_at(b, pos).alias(b) for b in bands],
-    )
+    out = cells.select(*base, tf.cell_at("scl", pos).alias("_scl"), *[tf.cell_at(b, pos).alias(b) for b in bands])
     if cloud_mask:
         out = out.filter(~F.coalesce(tf.cloud_flag(F.col("_scl")), F.lit(False)))
     return out.drop("_scl")
@@ -74,7 +73,7 @@ def labelled_cells(windows: DataFrame, features: DataFrame, bands: list[str] = B
 
 def labelled_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cloud-free pixel under a usable label polygon, with its class and bands."""
-    return labelled_cells(_windows(spark, data_dir, BANDS), _features(spark, data_dir)).select(*LABELLED_COLUMNS)
+    return labelled_cells(_tiles(spark, data_dir), _features(spark, data_dir)).select(*LABELLED_COLUMNS)
 
 
 def summarise_classes(labelled: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def summarise_classes(labelled: DataFrame) -> DataFrame:
 
 def class_pixel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per land-cover class: cloud-free labelled pixels, valid red cells, red total."""
-    labelled = labelled_cells(_windows(spark, data_dir, ["b04"]), _features(spark, data_dir), bands=["b04"])
+    labelled = labelled_cells(_tiles(spark, data_dir), _features(spark, data_dir), bands=["b04"])
     return summarise_classes(labelled)
 
 
@@ -104,18 +103,14 @@ def sort_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_polygon_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window paired with every usable label polygon it touches."""
-    windows = _windows(spark, data_dir, [])
-    pairs = spatial.tile_polygon_join(windows, _features(spark, data_dir))
+    pairs = spatial.tile_polygon_join(window_meta(_tiles(spark, data_dir)), _features(spark, data_dir))
     return pairs.select(*WINDOW_KEY, "file_name", "feature_no", "class_id")
 
 
 def rasterize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Burn each label polygon's class into the cells of every window it touches."""
-    windows = _windows(spark, data_dir, [])
-    feats = _features(spark, data_dir)
-    pairs = spatial.tile_polygon_join(windows, feats)
-    dims = windows.select(*WINDOW_KEY, F.col("scl.cols").alias("cols"), F.col("scl.rows").alias("rows"))
-    p = pairs.join(dims, WINDOW_KEY).withColumn(
+    pairs = spatial.tile_polygon_join(window_meta(_tiles(spark, data_dir)), _features(spark, data_dir))
+    p = pairs.withColumn(
         "cells", spatial.inside_cells("edges", "nparts", "f_bbox", "extent", "cols", "rows"))
     positions = F.array_sort(F.transform(F.col("cells"), lambda c: c["row_index"] * F.col("cols") + c["column_index"]))
     return p.select(
@@ -144,15 +139,14 @@ def burn(sorted_positions: Column, value: Column, n: Column) -> Column:
 
 def labelled_tile_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """(window, feature) pairs whose rasterised label covers at least one cell."""
-    windows = _windows(spark, data_dir, [])
-    pairs = window_feature_cells(windows, _features(spark, data_dir))
+    pairs = window_feature_cells(window_meta(_tiles(spark, data_dir)), _features(spark, data_dir))
     return pairs.filter(F.size("cells") > 0).select(
         *WINDOW_KEY, "file_name", "feature_no", "class_id", F.size("cells").cast("int").alias("labelled_cells"))
 
 
 def label_pixel_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells covered by features of two or more different classes (before masking)."""
-    cells = labelled_cells(_windows(spark, data_dir, []), _features(spark, data_dir), bands=[], cloud_mask=False)
+    cells = labelled_cells(_tiles(spark, data_dir), _features(spark, data_dir), bands=[], cloud_mask=False)
     key = [*WINDOW_KEY, "column_index", "row_index"]
     return cells.groupBy(*key).agg(
         F.array_sort(F.collect_set("class_id")).alias("classes"),

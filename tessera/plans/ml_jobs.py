@@ -46,21 +46,22 @@ def _windows(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFram
 
 def training_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (cloud-free cell, usable feature) with all four bands valid."""
-    cells = labelled.labelled_cells(_windows(spark, data_dir, ["crs", "extent", "scl", *BANDS]),
+    tune(spark)
+    cells = labelled.labelled_cells(tables.scene_tiles(spark, data_dir),
                                     usable_features(tables.label_features(spark, data_dir)))
     return cells.dropna(subset=BANDS).withColumn("label", F.col("class_id").cast("double"))
 
 
 def _diagnose_empty(spark: SparkSession, data_dir: str) -> str:
     """Name the first step that leaves no rows (run only after training came out empty)."""
-    windows = _windows(spark, data_dir, ["crs", "extent", "scl", *BANDS])
+    tiles = tables.scene_tiles(spark, data_dir)
     feats = usable_features(tables.label_features(spark, data_dir))
     steps = [
-        ("reading tile windows", windows),
+        ("reading tile windows", tiles),
         ("selecting usable label features", feats),
-        ("joining windows to label polygons", labelled.window_feature_cells(windows, feats)
+        ("joining windows to label polygons", labelled.window_feature_cells(win.window_meta(tiles), feats)
          .filter(F.size("cells") > 0)),
-        ("dropping cloudy cells", labelled.labelled_cells(windows, feats)),
+        ("dropping cloudy cells", labelled.labelled_cells(tiles, feats)),
     ]
     for name, df in steps:
         if df.isEmpty():
@@ -196,9 +197,10 @@ def pixel_model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
     (NULL on cloudy cells), so the fitted model starts from tiles.
     """
     work = new_work_dir(spark, "pixel-model")
-    windows = _windows(spark, data_dir, ["crs", "extent", "scl", *BANDS])
+    windows = _windows(spark, data_dir, ["scl", *BANDS])
     feats = usable_features(tables.label_features(spark, data_dir))
-    pairs = labelled.window_feature_cells(windows, feats).filter(F.size("cells") > 0)
+    pairs = labelled.window_feature_cells(win.window_meta(tables.scene_tiles(spark, data_dir)), feats) \
+        .filter(F.size("cells") > 0)
     positions = F.array_sort(F.transform("cells", lambda c: c["row_index"] * F.col("cols") + c["column_index"]))
     n = F.col("cols") * F.col("rows")
     pairs = pairs.select(*WINDOW_KEY, "file_name", "feature_no", "cols", "rows",
