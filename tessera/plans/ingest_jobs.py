@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from tessera.functions import tiles as tf
 from tessera.operators import labels as lab
 from tessera.operators.windows import ALL_BANDS, BANDS, WINDOW_KEY, distinct_windows
-from tessera.session import new_work_dir, tune
+from tessera.session import stable_work_dir, tune
 from tessera.sources import tables
 
 
 def label_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every label feature; write usable ones (parsed) and a quarantine."""
     tune(spark)
-    work = out_dir or new_work_dir(spark, "label-ingest")
+    work = out_dir or stable_work_dir(spark, "label-ingest", data_dir)
     parsed = lab.parse_features(tables.label_features(spark, data_dir))
     parsed.filter(F.col("usable")).select(
         "file_name", "feature_no", "class_id", "declared_crs", "epsg", "geom_type", "parts"
@@ -57,7 +57,7 @@ def tile_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     NULL band tile), ``empty`` (no valid red cell), else ``ok``.
     """
     tune(spark)
-    work = out_dir or new_work_dir(spark, "tile-ingest")
+    work = out_dir or stable_work_dir(spark, "tile-ingest", data_dir)
     w = distinct_windows(tables.scene_tiles(spark, data_dir))
     cat = tables.scene_index(spark, data_dir).select("scene_id", "collection", "acquired", F.lit(True).alias("_known"))
     w = w.join(cat, "scene_id", "left")
@@ -176,7 +176,13 @@ class SceneTable:
         return self.spark.read.parquet(f"{self.path}/v{self.version}")
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        merged = merge_scene_versions(self.current(), batch)
+        """Merge ``batch``; a merge that changes nothing writes no new version."""
+        current = self.current()
+        merged = merge_scene_versions(current, batch)
+        if current is not None:
+            cols = current.columns
+            if merged.select(*cols).exceptAll(current).isEmpty() and current.exceptAll(merged.select(*cols)).isEmpty():
+                return current
         merged.write.mode("overwrite").parquet(f"{self.path}/v{self.version + 1}")
         self.version += 1
         return self.current()
@@ -185,11 +191,12 @@ class SceneTable:
 def scene_index_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upsert the delivered catalog into the scene table, then merge it again.
 
-    The second merge of the same rows (through a freshly opened table) shows
-    the upsert is idempotent; the returned table is the state after both.
+    The table lives in a folder fixed by the input (or ``table_dir``), so a
+    rerun merges into the same table.  The second merge of the same rows
+    (through a freshly opened table) changes nothing and writes nothing.
     """
     tune(spark)
-    path = table_dir or new_work_dir(spark, "scene-table")
+    path = table_dir or stable_work_dir(spark, "scene-table", data_dir)
     delivered = tables.scene_index(spark, data_dir)
     SceneTable(spark, path).merge(delivered)
     state = SceneTable(spark, path).merge(delivered)

@@ -78,5 +78,20 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stable_work_dir(spark: SparkSession, purpose: str, key: str) -> str:
+    """A folder under the shared folder that is the same for every run with ``key``.
+
+    Jobs that maintain tables (ingest, upserts, streaming checkpoints) use it,
+    so running them again on the same input finds and updates the same tables.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
+    path = f"{shared_dir(spark)}/tessera/{purpose}-{digest}"
+    if "://" not in path or path.startswith("file:"):
+        os.makedirs(_local_path(path), exist_ok=True)
+    return path
+
+
 def _local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import tiles as tf
 from tessera.operators.windows import WINDOW_KEY
-from tessera.session import new_work_dir, tune
+from tessera.session import stable_work_dir, tune
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -59,11 +59,14 @@ def start_tile_stream(spark: SparkSession, source: str, schema, result_dir: str,
 def scene_ingest_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the ingest over all delivered tile files and return per-scene counts.
 
+    The checkpoint and result table live in a folder fixed by the input (or
+    ``work_dir``), so running again resumes where the last run stopped.
+
     ``grid_id`` and ``acquired`` come from the static catalog (NULL when the
     scene is unknown to it).
     """
     tune(spark)
-    work = work_dir or new_work_dir(spark, "tile-stream")
+    work = work_dir or stable_work_dir(spark, "tile-stream", data_dir)
     source = f"{data_dir.rstrip('/')}/scene_tiles*.parquet"
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/scene_tiles.parquet").schema
     query = start_tile_stream(spark, source, schema, f"{work}/result", f"{work}/checkpoint")
