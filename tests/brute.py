@@ -1,4 +1,4 @@
-"""Plain-Python reference computations used to check the Spark jobs.
+"""Plain-Python computations, cell by cell, used to check the Spark jobs.
 
 They read the same Parquet tables with pyarrow and compute results cell by cell
 with no shared code beyond the projection formula, which is checked on its own
