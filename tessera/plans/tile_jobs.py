@@ -87,45 +87,63 @@ def tile_with_nodata(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.select(*WINDOW_KEY, "mask", F.size(F.filter("mask", lambda x: x == 0)).cast("int").alias("good"))
 
 
+def _per_window(spark: SparkSession, data_dir: str, bands: list[str], *aggs, non_null: str | None = None) -> DataFrame:
+    """Per-window reductions over exploded cells.
+
+    The cells come from a window table already hash-partitioned on the window
+    key by the deduplication, so the grouping adds no shuffle, and explode plus
+    hash aggregation run as generated code.
+    """
+    w = _windows(spark, data_dir, bands)
+    if non_null is not None:
+        w = w.filter(F.col(non_null).isNotNull())
+    return win.explode_cells(w, bands).groupBy(*WINDOW_KEY).agg(*aggs)
+
+
 def tile_convert_type(spark: SparkSession, data_dir: str, cell_type: str = "uint8") -> DataFrame:
     """Red band converted to ``cell_type``; values that do not fit become NoData."""
-    w = _windows(spark, data_dir, ["b04"]).withColumn("_c", tf.convert_cells(tf.cell_values("b04"), cell_type))
-    return w.select(
-        *WINDOW_KEY,
-        F.lit(cell_type).alias("cell_type"),
-        tf.valid_count(F.col("_c")).cast("int").alias("kept"),
-        F.size(F.filter("_c", lambda x: x.isNull())).cast("int").alias("nulls"),
-        F.aggregate("_c", F.lit(0).cast("long"), lambda a, x: a + F.coalesce(x, F.lit(0).cast("long"))).alias("total"),
-    )
+    lo, hi = tf.CELL_TYPE_RANGES[cell_type] or (None, None)
+    d = F.col("b04").cast("double")
+    t = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
+    fits = F.col("b04").isNotNull() & (t >= lo) & (t <= hi) if lo is not None else F.col("b04").isNotNull()
+    kept = F.when(fits, t.cast("long"))
+    return _per_window(
+        spark, data_dir, ["b04"],
+        F.count(kept).cast("int").alias("kept"),
+        (F.count(F.lit(1)) - F.count(kept)).cast("int").alias("nulls"),
+        F.coalesce(F.sum(kept), F.lit(0).cast("long")).alias("total"),
+    ).select(*WINDOW_KEY, F.lit(cell_type).alias("cell_type"), "kept", "nulls", "total")
 
 
 def tile_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _windows(spark, data_dir, ["b04"])
-    return w.select(*WINDOW_KEY, F.coalesce(tf.tile_sum("b04"), F.lit(0).cast("long")).alias("red_sum"))
+    """Sum of each window's valid red cells (0 when none is valid)."""
+    return _per_window(spark, data_dir, ["b04"],
+                       F.coalesce(F.sum(F.col("b04").cast("long")), F.lit(0).cast("long")).alias("red_sum"))
 
 
 def tile_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _windows(spark, data_dir, ["b04"])
-    return w.select(*WINDOW_KEY, tf.tile_max("b04").cast("int").alias("red_max"))
+    """Largest valid red cell of each window (NULL when none is valid)."""
+    return _per_window(spark, data_dir, ["b04"], F.max("b04").cast("int").alias("red_max"))
 
 
 def tile_clamp(spark: SparkSession, data_dir: str, lo: int = CLAMP_RANGE[0], hi: int = CLAMP_RANGE[1]) -> DataFrame:
     """Near-infrared cells limited to [lo, hi]; NoData stays NoData."""
-    w = _windows(spark, data_dir, ["b08"]).filter(F.col("b08").isNotNull())
-    w = w.withColumn("_v", tf.cell_values("b08")).withColumn("_c", tf.clamp_cells(F.col("_v"), lo, hi))
-    return w.select(
-        *WINDOW_KEY,
-        tf.valid_count(F.col("_c")).cast("int").alias("valid"),
-        F.size(F.filter(F.arrays_zip(F.col("_v").alias("v"), F.col("_c").alias("c")),
-                        lambda z: z["v"] != z["c"])).cast("int").alias("clamped"),
-        F.aggregate("_c", F.lit(0).cast("long"), lambda a, x: a + F.coalesce(x.cast("long"), F.lit(0).cast("long"))).alias("total"),
+    v = F.col("b08")
+    # greatest/least skip NULLs, so NoData must be kept out explicitly.
+    c = F.when(v.isNotNull(), F.least(F.greatest(v, F.lit(lo)), F.lit(hi)))
+    return _per_window(
+        spark, data_dir, ["b08"],
+        F.count(v).cast("int").alias("valid"),
+        F.count(F.when(v != c, 1)).cast("int").alias("clamped"),
+        F.coalesce(F.sum(c.cast("long")), F.lit(0).cast("long")).alias("total"),
+        non_null="b08",
     )
 
 
 def empty_chip_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows whose red band has at least one valid cell above zero."""
-    w = _windows(spark, data_dir, ["b04"]).filter(F.col("b04").isNotNull())
-    w = w.withColumn("red_max", F.array_max(F.filter(tf.cell_values("b04"), lambda x: x > 0)))
+    w = _per_window(spark, data_dir, ["b04"], F.max(F.when(F.col("b04") > 0, F.col("b04"))).alias("red_max"),
+                    non_null="b04")
     return w.filter(F.col("red_max").isNotNull()).select(*WINDOW_KEY, F.col("red_max").cast("int").alias("red_max"))
 
 
@@ -171,15 +189,10 @@ def assemble_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cloud_free_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scene: share of clear pixels among pixels with data, beside the catalog estimate."""
-    w = _windows(spark, data_dir, ["scl"])
-    scl = tf.cell_values("scl")
-    per_window = w.select(
-        "scene_id",
-        F.size(F.filter(scl, lambda x: x != 0)).alias("data"),
-        F.size(F.filter(scl, lambda x: ~x.isin(*tf.CLOUD_CODES))).alias("clear"),
-    )
-    per_scene = per_window.groupBy("scene_id").agg(
-        F.sum(F.col("data").cast("long")).alias("data_cells"), F.sum(F.col("clear").cast("long")).alias("clear_cells"))
+    cells = win.explode_cells(_windows(spark, data_dir, ["scl"]), ["scl"], keep=["scene_id"])
+    per_scene = cells.groupBy("scene_id").agg(
+        F.count(F.when(F.col("scl") != 0, 1)).alias("data_cells"),
+        F.count(F.when(~F.col("scl").isin(*tf.CLOUD_CODES), 1)).alias("clear_cells"))
     catalog = tables.scene_index(spark, data_dir).select("scene_id", F.col("cloud_cover").alias("catalog_cloud"))
     out = per_scene.join(catalog, "scene_id", "left")
     return out.select("scene_id", "data_cells", "clear_cells",
@@ -198,22 +211,17 @@ def band_stack(windows: DataFrame, bands: list[str], keep: list[str]) -> DataFra
 def scene_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scene and band: count, minimum, maximum and mean of valid cells.
 
-    Each window is reduced to (count, min, max, sum) with array functions
-    first, so only four numbers per window and band are shuffled.
+    Cells are exploded and aggregated with partial aggregation, so only a few
+    numbers per task, scene and band are shuffled.
     """
     w = _windows(spark, data_dir, BANDS)
-    s = band_stack(w, BANDS, ["scene_id"]).filter(F.col("values").isNotNull())
-    s = s.withColumn("values", F.filter("values", lambda x: x.isNotNull()))
-    per_window = s.select(
-        "scene_id", "band",
-        F.size("values").alias("n"),
-        F.array_min("values").alias("mn"),
-        F.array_max("values").alias("mx"),
-        F.aggregate("values", F.lit(0).cast("long"), lambda a, x: a + x.cast("long")).alias("sm"),
-    ).filter(F.col("n") > 0)
-    agg = per_window.groupBy("scene_id", "band").agg(
-        F.sum(F.col("n").cast("long")).alias("count"), F.min("mn").alias("min"), F.max("mx").alias("max"),
-        F.sum("sm").alias("_sum"))
+    cells = win.explode_cells(w, BANDS, keep=["scene_id"])
+    stacked = cells.select("scene_id", F.explode(F.array(*[
+        F.struct(F.lit(b).alias("band"), F.col(b).alias("v")) for b in BANDS])).alias("_b")) \
+        .select("scene_id", "_b.band", "_b.v").filter(F.col("v").isNotNull())
+    agg = stacked.groupBy("scene_id", "band").agg(
+        F.count(F.lit(1)).alias("count"), F.min("v").alias("min"), F.max("v").alias("max"),
+        F.sum(F.col("v").cast("long")).alias("_sum"))
     return agg.select("scene_id", "band", "count", F.col("min").cast("int").alias("min"),
                       F.col("max").cast("int").alias("max"),
                       (F.col("_sum").cast("double") / F.col("count")).alias("mean"))
