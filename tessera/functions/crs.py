@@ -110,11 +110,6 @@ def utm_south_of(epsg: Column) -> Column:
     return F.when(n.between(32701, 32760), F.lit(True)).when(n.between(32601, 32660), F.lit(False))
 
 
-def utm_epsg(zone: Column, south: Column | None = None) -> Column:
-    base = F.lit(32600) if south is None else F.when(south, F.lit(32700)).otherwise(F.lit(32600))
-    return F.concat(F.lit("EPSG:"), (base + zone).cast("string"))
-
-
 def central_meridian(zone: Column) -> Column:
     return zone * 6 - 183
 

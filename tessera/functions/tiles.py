@@ -14,7 +14,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Scene classification codes treated as unusable: no data, saturated, cloud
 # medium probability, cloud high probability, cirrus.
@@ -33,17 +32,6 @@ CELL_TYPE_RANGES = {
     "float64": None,
 }
 
-INTEGER_TILE = T.StructType(
-    [
-        T.StructField("cols", T.IntegerType()),
-        T.StructField("rows", T.IntegerType()),
-        T.StructField("cell_type", T.StringType()),
-        T.StructField("nodata", T.DoubleType()),
-        T.StructField("cells", T.ArrayType(T.IntegerType())),
-    ]
-)
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

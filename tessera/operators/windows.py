@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import crs as crs_fn
 from tessera.functions import tiles as tf
 
 WINDOW_KEY = ["scene_id", "tile_col", "tile_row"]
@@ -49,14 +48,6 @@ def window_meta(tiles: DataFrame) -> DataFrame:
                         F.col("scl.rows").alias("rows")).dropDuplicates(WINDOW_KEY)
 
 
-def with_zone(windows: DataFrame, crs_col: str = "crs") -> DataFrame:
-    """Add the normalised ``EPSG:n`` code and the UTM ``zone``/``south`` columns."""
-    code = crs_fn.normalise_crs(F.col(crs_col))
-    return windows.withColumn("epsg", code).withColumns(
-        {"zone": crs_fn.utm_zone_of(F.col("epsg")), "south": crs_fn.utm_south_of(F.col("epsg"))}
-    )
-
-
 def explode_cells(
     windows: DataFrame,
     bands: Sequence[str],

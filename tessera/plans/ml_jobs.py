@@ -113,8 +113,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion(_predict(model, train))
 
 
-def scoring_cells(spark: SparkSession, data_dir: str, clear_only: bool = False,
-                  extra: list[str] | None = None) -> DataFrame:
+def scoring_cells(spark: SparkSession, data_dir: str, clear_only: bool = False) -> DataFrame:
     """Every pixel of every window with four valid bands (optionally cloud-free only)."""
     w = _windows(spark, data_dir, ["scl", *BANDS])
     cells = win.explode_cells(w, ["scl", *BANDS], shape_from="scl").dropna(subset=BANDS)
