@@ -7,9 +7,12 @@ for checkpoints, saved models and written files.
 
 from __future__ import annotations
 
+import hashlib
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -37,45 +40,50 @@ def tune(spark: SparkSession) -> SparkSession:
 def ship_package(spark: SparkSession) -> None:
     """Send this package to Python workers once per Spark context.
 
-    Executor-side stages (GeoTIFF coding, ML transformers) import it, and a
-    worker's import path need not contain the caller's working directory.  The
-    archive is built in the shared folder, so every executor can fetch it.
+    Executor-side stages import it, and a worker's import path need not contain
+    the caller's working directory.  Spark copies the archive from the driver
+    to every executor itself, so a folder on the driver's machine is enough.
     """
     sc = spark.sparkContext
     if getattr(sc, "_tessera_shipped", False):
         return
-    import shutil
-
-    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target = _local_path(new_work_dir(spark, "package"))
-    archive = shutil.make_archive(os.path.join(target, "tessera"), "zip", package_root, "tessera")
-    sc.addPyFile(archive)
+    package = os.path.dirname(os.path.abspath(__file__))
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(package):
+            for name in sorted(names):
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package)))
+    target = os.path.join(tempfile.mkdtemp(prefix="tessera-package-"), "tessera.zip")
+    with open(target, "wb") as out:
+        out.write(packed.getvalue())
+    sc.addPyFile(target)
     sc._tessera_shipped = True
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Folder visible to every executor, taken from ``spark.checkpoint.dir``.
+    """Folder visible to every executor: the session's checkpoint folder.
 
-    When the session names no such folder (a local test session), a fresh
-    temporary folder is created and registered as the checkpoint folder.
+    It comes from ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
+    A session that runs on this machine alone gets a fresh temporary folder if
+    it has neither; on a cluster that is an error, since executors would not
+    see such a folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
-    base = shared_dir(spark)
-    path = f"{base}/tessera/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(_local_path(path), exist_ok=True)
-    return path
+    return _made(f"{shared_dir(spark)}/tessera/{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def stable_work_dir(spark: SparkSession, purpose: str, key: str) -> str:
@@ -84,14 +92,27 @@ def stable_work_dir(spark: SparkSession, purpose: str, key: str) -> str:
     Jobs that maintain tables (ingest, upserts, streaming checkpoints) use it,
     so running them again on the same input finds and updates the same tables.
     """
-    import hashlib
-
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
-    path = f"{shared_dir(spark)}/tessera/{purpose}-{digest}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(_local_path(path), exist_ok=True)
-    return path
+    return _made(f"{shared_dir(spark)}/tessera/{purpose}-{digest}")
+
 
+def local_path(path: str) -> str | None:
+    """The path on a mounted file system that a folder names, or None for other stores.
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    ``/data``, ``file:/data`` and ``file:///data`` name the same folder;
+    ``hdfs://``, ``s3a://`` and the like have no such path.
+    """
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return path
+    if scheme != "file":
+        return None
+    return "/" + rest.lstrip("/")
+
+
+def _made(path: str) -> str:
+    """Create the folder where it can be created directly; other stores make folders on writing."""
+    local = local_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
+    return path

@@ -17,6 +17,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -25,6 +26,8 @@ from xml.sax.saxutils import escape
 
 import numpy as np
 
+from tessera.session import local_path
+
 # TIFF tag numbers used here.
 T_WIDTH, T_LENGTH, T_BITS, T_COMPRESSION, T_PHOTOMETRIC = 256, 257, 258, 259, 262
 T_STRIP_OFFSETS, T_SPP, T_ROWS_PER_STRIP, T_STRIP_COUNTS = 273, 277, 278, 279
@@ -443,11 +446,14 @@ def read_window(f, h: RasterHeader, band: int, col_off: int, row_off: int, width
 # ---------------------------------------------------------------------------
 
 def _fs_and_path(path: str):
-    if "://" in path and not path.startswith("file://"):
-        from pyarrow import fs as pafs
-
-        return pafs.FileSystem.from_uri(path)
-    return None, path[len("file://"):] if path.startswith("file://") else path
+    """The store and the path within it; None as the store for a mounted file system."""
+    local = local_path(path)
+    if local is not None:
+        return None, local
+    from pyarrow import fs as pafs
+
+    # Spark's names for the S3 connector, which pyarrow knows by one name.
+    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
 
 
 def open_input(path: str):
