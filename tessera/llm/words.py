@@ -20,6 +20,7 @@ SHINGLE = 5
 
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
+_NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32  # A-Z to a-z; bytes of other scripts stay as they are
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -37,7 +38,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64))
-_PLACE = mix(np.arange(1001, 1001 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
+#: Multipliers by place in a run; runs can be up to so long.
+_PLACE = mix(np.arange(1001, 1065, dtype=np.uint64)) | np.uint64(1)
 
 
 class Words(NamedTuple):
@@ -68,15 +70,20 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(column: pa.Array, fold_case: bool = False) -> Words:
-    """Hash every word of every text; ``fold_case`` takes A-Z as a-z."""
+def words(column: pa.Array, fold_case: bool = False, punctuation: bool = True) -> Words:
+    """Hash every word of every text.
+
+    ``fold_case`` takes A-Z as a-z.  Without ``punctuation`` all ASCII signs
+    separate words as white space does.
+    """
+    separator = _SEPARATOR if punctuation else _NOT_ALPHANUMERIC
     data, offsets = text_bytes(column)
     found, starts = [], []
     at = 0
     while at < len(data):
         to = _cut(data, offsets, at)
         part = data[at:to]
-        solid = ~_SEPARATOR[part]
+        solid = ~separator[part]
         begins = solid.copy()
         begins[1:] &= ~solid[:-1]
         inner = offsets[np.searchsorted(offsets, at, side="right") : np.searchsorted(offsets, to)] - at
@@ -138,7 +145,7 @@ def runs(hashes: np.ndarray, length: int = SHINGLE) -> np.ndarray:
         return np.zeros(0, dtype=np.uint64)
     total = np.full(n, length, dtype=np.uint64)
     for k in range(length):
-        total += hashes[k : n + k] * _PLACE[k % SHINGLE] ** np.uint64(1 + k // SHINGLE)
+        total += hashes[k : n + k] * _PLACE[k]
     return mix(total)
 
 
