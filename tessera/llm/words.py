@@ -43,10 +43,14 @@ _PLACE = mix(np.arange(1001, 1065, dtype=np.uint64)) | np.uint64(1)
 
 
 class Words(NamedTuple):
-    """Word hashes of several texts: text i has ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """Word hashes of several texts: text i has ``hashes[bounds[i]:bounds[i + 1]]``.
+
+    ``starts`` are the words' first bytes in the texts laid end to end.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
 
 
 def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -97,8 +101,9 @@ def words(column: pa.Array, fold_case: bool = False, punctuation: bool = True) -
             starts.append(first + at)
         at = to
     if not found:
-        return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64))
-    return Words(np.concatenate(found), np.searchsorted(np.concatenate(starts), offsets))
+        return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64), np.zeros(0, dtype=np.int64))
+    first = np.concatenate(starts)
+    return Words(np.concatenate(found), np.searchsorted(first, offsets), first)
 
 
 def _cut(data: np.ndarray, offsets: np.ndarray, at: int) -> int:
