@@ -21,7 +21,7 @@ from tessera.llm.words import SLICE_BYTES, _power, _power_inverse, mix, slices,
 
 LETTER, NUMBER, OTHER, SPACE, UNKNOWN = range(5)
 #: Distinct pre-tokens kept by a worker; beyond that it starts anew.
-MAX_KEPT = 1 << 21
+MAX_KEPT = 1 << 19
 
 
 def read_model(name: str, folder: str | None = None) -> bytes:

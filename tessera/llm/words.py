@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 SHINGLE = 5
 
 _SEPARATOR = np.zeros(256, dtype=bool)
