@@ -37,10 +37,22 @@ KINDS = ("assign", "access", "hex", "tagged")
 BEGIN, INSIDE, NEITHER = range(3)
 DIGIT, UPPER, LOWER, OTHER = 1, 2, 4, 8
 _CLASS = np.array([DIGIT if 48 <= b < 58 else UPPER if 65 <= b < 91 else LOWER if 97 <= b < 123 else OTHER if b > 127 else 0 for b in range(256)], dtype=np.uint8)
-#: How many values each feature of a run has; a weight row for each value.
-_VALUES = (8, 16, 6, 2, 5, 3, 3, 4)
+#: A run's shape: four kinds of characters it may have, and how many lengths and changes of kind it reaches.
+_LENGTHS = np.array([5, 8, 11, 15, 23, 35])
+_TURNS = np.array([1, 3, 6])
+_FLAGS = 4 + len(_LENGTHS) + len(_TURNS)
+_SHAPES = 16 * (len(_LENGTHS) + 1) * (len(_TURNS) + 1)
+#: How many values each other feature has; each flag has two.  There is a weight row for each value.
+_AROUND = (2, 5, 3, 3, 4)
+_VALUES = (2,) * _FLAGS + _AROUND
 _FIRST = np.concatenate(([0], np.cumsum(_VALUES)[:-1]))
-_LENGTHS = np.array([3, 6, 9, 13, 18, 24, 36])
+
+
+def _flags(shape: np.ndarray) -> np.ndarray:
+    """The weight rows of shapes."""
+    kinds, length, turns = shape % 16, shape // 16 % (len(_LENGTHS) + 1), shape // 16 // (len(_LENGTHS) + 1)
+    flags = [kinds >> k & 1 for k in range(4)] + [length > k for k in range(len(_LENGTHS))] + [turns > k for k in range(len(_TURNS))]
+    return np.stack([f.astype(np.int64) for f in flags], axis=-1) + _FIRST[:_FLAGS]
 
 
 def patterns(text: str) -> list[tuple[int, int, int]]:
@@ -66,30 +78,32 @@ class Runs:
             self.ends = self.starts
             return
         stops = np.flatnonzero((classes > 0) & np.append(classes[1:] == 0, True))
-        last = np.union1d(stops, self.offsets[1:][self.offsets[1:] > 0] - 1)
-        self.ends = last[np.searchsorted(last, self.starts)] + 1
+        text_ends = np.repeat(self.offsets[1:], np.diff(self.bounds))
+        self.ends = np.minimum(stops[np.searchsorted(stops, self.starts)] + 1, text_ends)
         self.kinds = np.bitwise_or.reduceat(classes, self.starts)
-        self.classes = classes
+        changes = np.concatenate(([0], np.cumsum(classes[1:] != classes[:-1], dtype=np.int32)))
+        turns = np.searchsorted(_TURNS, changes[self.ends - 1] - changes[self.starts], side="right")
+        length = np.searchsorted(_LENGTHS, self.ends - self.starts, side="right")
+        self.shapes = (turns * (len(_LENGTHS) + 1) + length) * 16 + self.kinds
         self.names = np.isin(self.hashes, _NAME_HASHES)
         digits = np.concatenate(([0], np.cumsum(self.kinds & DIGIT)))
         per_text = np.diff(self.bounds)
         share = np.diff(digits[self.bounds]) / np.maximum(per_text, 1)
         self.text_kind = np.repeat(np.searchsorted([0.002, 0.02, 0.2], share), per_text)
 
-    def features(self, at: np.ndarray) -> np.ndarray:
-        """A weight row for each feature of the runs at these positions."""
+    def around(self, at: np.ndarray) -> np.ndarray:
+        """The weight rows of what is around the runs at these positions."""
         before, after = np.maximum(at - 1, 0), np.minimum(at + 1, len(self.starts) - 1)
         gap_before = np.where(at > 0, self.starts[at] - self.ends[before], 99)
         gap_after = np.where(at < after, self.starts[after] - self.ends[at], 99)
-        turns = np.array([np.count_nonzero(np.diff(self.classes[a:b])) for a, b in zip(self.starts[at].tolist(), self.ends[at].tolist(), strict=True)], dtype=np.int64)
         sign = self.data[np.maximum(self.starts[at] - 1, 0)]
         signs = np.select([sign == ord("="), sign == ord(":"), (sign == ord('"')) | (sign == ord("'")), sign == 32], [1, 2, 3, 4], 0)
         beside = lambda gap, kinds: np.where(gap > 1, 0, np.where(kinds & DIGIT, 2, 1))
-        values = (
-            np.searchsorted(_LENGTHS, self.ends[at] - self.starts[at]), self.kinds[at], np.searchsorted([1, 2, 4, 7, 12], turns),
-            (gap_before <= 4) & self.names[before], signs, beside(gap_before, self.kinds[before]), beside(gap_after, self.kinds[after]), self.text_kind[at],
-        )
-        return np.stack([v.astype(np.int64) + f for v, f in zip(values, _FIRST, strict=True)], axis=1)
+        values = ((gap_before <= 4) & self.names[before], signs, beside(gap_before, self.kinds[before]), beside(gap_after, self.kinds[after]), self.text_kind[at])
+        return np.stack([v.astype(np.int64) for v in values], axis=1) + _FIRST[_FLAGS:]
+
+    def features(self, at: np.ndarray) -> np.ndarray:
+        return np.concatenate((_flags(self.shapes[at]), self.around(at)), axis=1)
 
 
 _NAME_HASHES = words(pa.array(["password passwd secret token apikey key"]), fold_case=True).hashes
@@ -124,13 +138,13 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return (top + np.log(np.exp(x - top).sum(axis=axis, keepdims=True))).squeeze(axis)
 
 
-def fit(features: np.ndarray, tags: np.ndarray, rounds: int = 150, rate: float = 0.3, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def fit(features: np.ndarray, tags: np.ndarray, rounds: int = 80, rate: float = 0.3, ridge: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights of features and of tag pairs by gradient ascent on the likelihood of the windows' tags."""
     weights, pairs = np.zeros((sum(_VALUES), 3)), np.zeros((3, 3))
     squares = [np.full_like(weights, 1e-6), np.full_like(pairs, 1e-6)]
     count, length = tags.shape
     truth = np.eye(3)[tags]
-    for _ in range(rounds if count else 0):
+    for done in range(rounds if count else 0):
         scores = weights[features].sum(axis=2)
         ahead, behind = scores.copy(), np.zeros_like(scores)
         for t in range(1, length):
@@ -146,8 +160,8 @@ def fit(features: np.ndarray, tags: np.ndarray, rounds: int = 150, rate: float =
             slopes[0][:, tag] = np.bincount(features.ravel(), weights=np.repeat(off[:, :, tag].ravel(), features.shape[2]), minlength=len(weights))
         for value, slope, square in zip((weights, pairs), slopes, squares, strict=True):
             slope -= ridge * value
-            square += slope**2
-            value += rate * slope / np.sqrt(square)
+            square += 0.1 * (slope**2 - square)
+            value += rate * (1 - done / rounds) * slope / np.sqrt(square + 1e-12)
     return weights, pairs
 
 
@@ -158,19 +172,17 @@ class Tagger:
         self.weights, self.pairs = weights, pairs
         #: Tagging a run as neither can cost at most this much in tag pairs.
         self.slack = 2 * (pairs.max() - pairs.min())
-        gain = weights[:, :2].max(axis=1) - weights[:, 2]
-        groups = np.split(gain, _FIRST[1:])
-        rest = sum(g.max() for g in groups[2:])
-        #: By length and character kinds, whether anything around a run can make it a secret.
-        self.possible = groups[0][:, None] + groups[1][None, :] + rest + self.slack >= 0
+        self.by_shape = weights[_flags(np.arange(_SHAPES))].sum(axis=1)
+        gains = np.split(weights[_FIRST[_FLAGS] :, :2].max(axis=1) - weights[_FIRST[_FLAGS] :, 2], np.cumsum(_AROUND)[:-1])
+        #: By shape, whether anything around a run can make it a secret.
+        self.possible = self.by_shape[:, :2].max(axis=1) - self.by_shape[:, 2] + sum(g.max() for g in gains) + self.slack >= 0
 
     def secrets(self, runs: Runs) -> Iterator[tuple[int, int]]:
         """The first and last run of each secret."""
         if not len(runs.starts) or not self.weights.any():
             return
-        size = np.searchsorted(_LENGTHS, runs.ends - runs.starts)
-        at = np.flatnonzero(self.possible[size, runs.kinds])
-        scores = self.weights[runs.features(at)].sum(axis=1) if len(at) else np.zeros((0, 3))
+        at = np.flatnonzero(self.possible[runs.shapes])
+        scores = self.by_shape[runs.shapes[at]] + self.weights[runs.around(at)].sum(axis=1) if len(at) else np.zeros((0, 3))
         open_ = scores[:, :2].max(axis=1) + self.slack >= scores[:, 2]
         at, scores = at[open_], scores[open_]
         text = np.searchsorted(runs.bounds, at, side="right")
