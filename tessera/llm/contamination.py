@@ -4,7 +4,8 @@ An item of m words matches a stretch of a document if at most 20 % of m words
 must be changed, inserted or left out.  The item is cut into one piece more than
 that; whatever the changes, one piece stays whole.  Exact hits of pieces are
 found by hash; around each hit the edit distance in words is computed with
-Myers' bit-parallel recurrence.  Case and ASCII punctuation are ignored.
+Myers' bit-parallel recurrence.  ASCII punctuation
+and the case of A-Z are ignored.
 
 Items of fewer than ``MIN_WORDS`` words, null ones among them, are too common to
 prove anything and are not searched.  Null and empty documents match nothing.
