@@ -95,8 +95,9 @@ def placed_windows(windows: DataFrame) -> DataFrame:
     epsg = crs_fn.normalise_crs(F.col("crs"))
     size = [c for c in ("cols", "rows") if c in windows.columns]
     w = windows.select(*WINDOW_KEY, "extent", *size, epsg.alias("epsg")).withColumns(
-        {"zone": crs_fn.utm_zone_of(F.col("epsg")), "south": crs_fn.utm_south_of(F.col("epsg"))}
-    ).filter(F.col("zone").isNotNull())
+        {"zone": F.coalesce(crs_fn.utm_zone_of(F.col("epsg")), F.raise_error(F.concat(F.lit("not a WGS84 UTM system: "), F.coalesce("epsg", F.lit("unknown")))).cast("int")),
+         "south": crs_fn.utm_south_of(F.col("epsg"))}
+    )
     return with_lonlat_bbox(w, "extent", "zone", "south", "w_bbox_ll")
 
 

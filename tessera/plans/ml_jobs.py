@@ -245,7 +245,7 @@ def _fit_with_label(stages, train: DataFrame) -> PipelineModel:
 
 def fit_kmeans(spark: SparkSession, data_dir: str, k: int = 5) -> tuple[PipelineModel, DataFrame, list, dict]:
     points = scoring_cells(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    model = ml.kmeans_pipeline(BANDS, k=k).fit(points)
+    model = ml.fit_until_settled(points, BANDS, k)
     centres, mapping = ml.sorted_centres(model)
     return model, points, centres, mapping
 
@@ -280,8 +280,10 @@ def unsupervised_landcover(spark: SparkSession, data_dir: str, out_dir: str | No
     w = _windows(spark, data_dir, ["extent", "scl"]).withColumns({"cols": F.col("scl.cols"), "rows": F.col("scl.rows")})
     cells = clustered.join(w.select(*WINDOW_KEY, "cols", "rows"), WINDOW_KEY)
     tiles = win.assemble_tiles(cells.select(*CELL_KEY, "cols", "rows", "cluster"), WINDOW_KEY, ["cluster"])
-    tiles = tiles.join(w.select(*WINDOW_KEY, "extent"), WINDOW_KEY).select(
-        *WINDOW_KEY, "extent", tf.make_tile(F.col("cols"), F.col("rows"), "int8", -128.0, F.col("cluster")).alias("cluster"))
+    # Windows without a valid pixel are written as NoData, so every scene gets its file.
+    tiles = w.select(*WINDOW_KEY, "extent", "cols", "rows").join(tiles.select(*WINDOW_KEY, "cluster"), WINDOW_KEY, "left")
+    values = F.coalesce("cluster", F.array_repeat(F.lit(None).cast("int"), F.col("cols") * F.col("rows")))
+    tiles = tiles.select(*WINDOW_KEY, "extent", tf.make_tile(F.col("cols"), F.col("rows"), "int8", -128.0, values).alias("cluster"))
     grids = scene_grids(tables.scene_index(spark, data_dir))
     write_scenes(tiles, grids, f"{work}/scenes", ["cluster"], "int8", -128.0) \
         .write.mode("overwrite").parquet(f"{work}/files")
