@@ -210,35 +210,22 @@ def pixel_model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
         tf.make_tile(F.col("cols"), F.col("rows"), "int64", None, F.col("_label")).alias("label_tile"),
         tf.make_tile(F.col("cols"), F.col("rows"), "uint8", 1.0, mask01).alias("mask"),
     )
-    stages = ml.tree_pipeline(BANDS, "label", explode=[*BANDS, "label_tile", "mask"],
+    # Once exploded, the label tile is a column of class numbers, which the tree takes as its label.
+    stages = ml.tree_pipeline(BANDS, "label_tile", explode=[*BANDS, "label_tile", "mask"],
                               nodata_cols=[*BANDS, "label_tile", "mask"])
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    # The label column the tree needs is derived inside the exploded rows.
-    fitted = _fit_with_label(stages, train)
+    fitted = stages.fit(train)
     train.unpersist()
     fitted.write().overwrite().save(f"{work}/model")
     reloaded = PipelineModel.load(f"{work}/model")
-    score_in = _windows(spark, data_dir, BANDS)
-    a = fitted.transform(score_in).select(*CELL_KEY, F.col("prediction").alias("p1"))
-    b = reloaded.transform(score_in).select(*CELL_KEY, F.col("prediction").alias("p2"))
-    j = a.join(b, CELL_KEY, "full")
-    return j.agg(
+    # The reloaded model scores tiles; the fitted one then scores the same pixels, so no join is needed.
+    again = reloaded.transform(_windows(spark, data_dir, BANDS)).select(*CELL_KEY, *BANDS, F.col("prediction").alias("again"))
+    return fitted.transform(again).agg(
         F.count(F.lit(1)).alias("scored"),
-        F.count(F.when(~F.col("p1").eqNullSafe(F.col("p2")), 1)).alias("differing"),
+        F.count(F.when(~F.col("prediction").eqNullSafe(F.col("again")), 1)).alias("differing"),
     ).withColumn("stages", F.lit(len(fitted.stages)).cast("int"))
 
 
-def _fit_with_label(stages, train: DataFrame) -> PipelineModel:
-    """Fit a tile pipeline whose tree reads ``label`` from the exploded ``label_tile``."""
-    from pyspark.ml import Pipeline
-
-    st = stages.getStages()
-    exploder, nodata, assembler, tree = st
-    cells = nodata.transform(exploder.transform(train)).withColumn("label", F.col("label_tile").cast("double"))
-    fitted_tail = Pipeline(stages=[assembler, tree]).fit(cells)
-    return PipelineModel(stages=[exploder, nodata, *fitted_tail.stages])
-
-
 # ---------------------------------------------------------------------------
 # Unsupervised
 # ---------------------------------------------------------------------------
