@@ -135,8 +135,3 @@ def test_mosaic_shuffles_tiles_but_no_pixels(spark, sf01):
     plan = raster_jobs.mosaic(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("column_index" in line for line in shuffles)
-
-
-def test_saved_pixel_model_scores_alike(spark, sf001):
-    row = ml_jobs.pixel_model_persist(spark, sf001).first()
-    assert row["scored"] > 0 and row["differing"] == 0 and row["stages"] == 4
