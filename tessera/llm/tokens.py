@@ -178,7 +178,7 @@ def pretoken_starts(codes: np.ndarray, kinds: np.ndarray, offsets: np.ndarray) -
 
 
 def _portions(text: str) -> list[str]:
-    """A long text cut where white space begins, which no pre-token crosses."""
+    """A long text cut where white space begins, which no pre-token crosses; a part without such a place stays long."""
     parts, at = [], 0
     while len(text) - at > SLICE_BYTES:
         to = at + SLICE_BYTES
@@ -224,8 +224,13 @@ def _batches(own: Encoder, texts: pa.Array) -> Iterator[tuple[int, pa.Array | No
 def _care(own: Encoder, text: str) -> np.ndarray:
     """The ids of a very long text, or of one that holds a special string."""
     if not own.splits or any(s in text for s in own.special):
-        return np.array(own.encode([text])[0], dtype=np.int32)
-    return np.concatenate([next(token_ids(own, pa.array([p]))) for p in _portions(text)])
+        return _whole(own, text)
+    return np.concatenate([_whole(own, p) if len(p) > 2 * SLICE_BYTES else next(token_ids(own, pa.array([p]))) for p in _portions(text)])
+
+
+def _whole(own: Encoder, text: str) -> np.ndarray:
+    """The ids of a text that the tokenizer library gets as it is."""
+    return np.array(own.encode([text])[0], dtype=np.int32)
 
 
 def token_ids(own: Encoder, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -262,7 +267,10 @@ def token_counts(own: Encoder, texts: pa.Array) -> Iterator[int]:
 
 def _long_counts(own: Encoder, text: str) -> Iterator[int]:
     if not own.splits or any(s in text for s in own.special):
-        yield len(own.encode([text])[0])
+        yield len(_whole(own, text))
     else:
         for part in _portions(text):
-            yield from token_counts(own, pa.array([part]))
+            if len(part) > 2 * SLICE_BYTES:
+                yield len(_whole(own, part))
+            else:
+                yield from token_counts(own, pa.array([part]))

@@ -92,6 +92,20 @@ def test_tokens_equal_the_library(texts):
     assert list(tokens.token_counts(own, pa.array([*texts, *odd]))) == [len(x) for x in wanted]
 
 
+@pytest.mark.parametrize("stretch", ["aB3/", " ", "é"])
+def test_tokens_of_long_stretches_without_a_cut(stretch):
+    """Made-up texts of two million characters in which white space starts nowhere, or only near the ends."""
+    from tokenizers import Tokenizer
+
+    model = tokens.read_model("byte_bpe_50k.json")
+    library, own = Tokenizer.from_buffer(model), tokens.Encoder(model)
+    long = stretch * (2_000_000 // len(stretch))
+    texts = pa.array([long, f"some words {long} and more", "short"])
+    wanted = [library.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
+    assert [x.tolist() for x in tokens.token_ids(own, texts)] == wanted
+    assert list(tokens.token_counts(own, texts)) == [len(x) for x in wanted]
+
+
 def test_packing_is_a_round_trip(documents, texts, empty):
     model = tokens.read_model("byte_bpe_50k.json")
     own = tokens.Encoder(model)
