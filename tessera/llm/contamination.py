@@ -89,7 +89,7 @@ class Items:
                 for item, offset in known.get(int(hashes[at]), ()):
                     places[item].add(at - offset)
         for item, starts in places.items():
-            budget, size, done, best = self.budget[item], self.words[item], -1, (len(text), 0)
+            budget, size, done, best = self.budget[item], self.words[item], -1, (self.words[item] + 1, 0)
             for start in sorted(starts):
                 if start <= done:
                     continue

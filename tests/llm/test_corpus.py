@@ -179,6 +179,15 @@ def test_items_are_found_with_changes(spark, empty):
     assert contamination.find_items(found.selectExpr("doc_id", "'x' text"), benchmark.where("false")).count() == 0
 
 
+def test_short_documents_do_not_hold_long_items():
+    dice = random.Random(12)
+    item = prose(dice, 200)
+    items = contamination.Items([1], [" ".join(item)])
+    search = lambda text: [hit[:2] for hit in items.search(words.words(pa.array([" ".join(text)]), fold_case=True, punctuation=False).hashes)]
+    assert search([*prose(dice, 10), *item[:4], *prose(dice, 10)]) == []
+    assert search(item[:170]) == [(0, 30)]
+
+
 def test_quality_counts(documents, texts, empty):
     found = {r.doc_id: r.f for r in documents.select("doc_id", quality.features("text").alias("f")).collect()}
     for i, text in enumerate(texts):
