@@ -34,7 +34,7 @@ def texts() -> list[str | None]:
         if dice.random() < 0.2:
             found.append(found[-1])
     line = "a line that stands in many documents, word for word"
-    found += [f"{' '.join(prose(dice, 15))}\n{line}" for _ in range(5)] + [f"{line[:-1]}s\nshort"]
+    found += [f"{' '.join(prose(dice, 15))}\n{line}\n\na short line" for _ in range(5)] + [f"{line[:-1]}s\nshort"]
     found.append(" ".join(prose(dice, 30_000)))
     return found
 
@@ -140,15 +140,16 @@ def test_repeated_lines(documents, texts, empty):
     first: dict[str, tuple[int, int]] = {}
     for i, text in enumerate(texts):
         for place, line in enumerate((text or "").split("\n")):
-            if len(line) >= lines.MIN_LENGTH:
+            if line.strip():
                 first.setdefault(line, (i, place))
 
     def edited(line: str) -> bool:
-        return any(at < first[line] and abs(len(o) - len(line)) <= 1 and _one_edit(o, line) for o, at in first.items())
+        return len(line) >= lines.MIN_LENGTH and any(len(o) >= lines.MIN_LENGTH and at < first[line] and abs(len(o) - len(line)) <= 1 and _one_edit(o, line) for o, at in first.items())
 
     gone = {line for line in first if edited(line)}
     assert gone
-    keep = lambda i, p, line: len(line) < lines.MIN_LENGTH or line not in gone and first[line] == (i, p)
+    assert sum((t or "").split("\n").count("a short line") for t in texts) > 1
+    keep = lambda i, p, line: not line.strip() or line not in gone and first[line] == (i, p)
     wanted = {i: None if t is None else "\n".join(x for p, x in enumerate(t.split("\n")) if keep(i, p, x)) for i, t in enumerate(texts)}
     found = lines.clean_documents(documents)
     assert found.columns == documents.columns
