@@ -144,7 +144,7 @@ def test_repeated_lines(documents, texts, empty):
                 first.setdefault(line, (i, place))
 
     def edited(line: str) -> bool:
-        return len(line) >= lines.MIN_LENGTH and any(len(o) >= lines.MIN_LENGTH and at < first[line] and abs(len(o) - len(line)) <= 1 and _one_edit(o, line) for o, at in first.items())
+        return any(at < first[line] and _nearly_equal(o, line) for o, at in first.items())
 
     gone = {line for line in first if edited(line)}
     assert gone
@@ -157,10 +157,35 @@ def test_repeated_lines(documents, texts, empty):
     assert lines.clean_documents(empty).count() == 0
 
 
-def _one_edit(a: str, b: str) -> bool:
-    a, b = sorted((a, b), key=len)
-    same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-    return a[same + (len(a) == len(b)) :] == b[same + 1 :]
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def _nearly_equal(a: str, b: str) -> bool:
+    """A tenth of the characters differ at most; such lines here have long stretches in common."""
+    short, long = sorted((len(a), len(b)))
+    return short >= lines.MIN_EDITED and long - short <= short // 10 and len(set(a.split()) & set(b.split())) > 1 and _edits(a, b) <= short // 10
+
+
+def test_lines_with_edits_anywhere(spark):
+    """As many edits as are always found, at random places of made-up lines of all lengths."""
+    dice = random.Random(21)
+    rows = []
+    for n in [*range(40, 100), *range(150, 180), *range(310, 350), 1000, 3000]:
+        line = "".join(dice.choice("abcdefghij klmnopqrst") for _ in range(n))
+        changed = list(line)
+        for _ in range(next(int((s / 10) ** 0.5) for s in (2560, 1280, 640, 320, 160, 80, 40) if s <= n - 12 or s == 40)):
+            at = dice.randrange(len(changed))
+            changed[at : at + dice.randint(0, 1)] = dice.choice(["", "X", "Y"])
+        if len(changed) >= lines.MIN_EDITED:
+            rows += [(2 * len(rows), line), (2 * len(rows) + 1, "".join(changed))]
+    found = lines.clean_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.text} == {i for i, _ in rows if i % 2 == 0}
 
 
 def test_items_are_found_with_changes(spark, empty):
