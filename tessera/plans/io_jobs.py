@@ -7,6 +7,7 @@
 * :func:`raster_scan` -- single-band files back into georeferenced tiles.
 * :func:`catalog_scan` -- a band catalog (one file per band per scene) into one
   row per window with one tile column per band.
+* :func:`area_catalog_scan` -- the same for the windows that touch an area only.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import crs as crs_fn
-from tessera.operators.windows import BANDS, distinct_windows
+from tessera.operators.spatial import tile_polygon_join
+from tessera.operators.windows import BANDS, WINDOW_KEY, distinct_windows
 from tessera.session import new_work_dir, tune
 from tessera.sources import raster_io as rio
 from tessera.sources import tables
 
 WINDOW_SIZE = 32
+# Rows of windows of one scene that are read by the same task.
+TASK_ROWS = 32
 
 
 def scene_grids(scenes: DataFrame) -> DataFrame:
@@ -91,6 +95,34 @@ def catalog_scan(catalog: DataFrame, bands: list[str], tile: int = WINDOW_SIZE,
     All bands of a catalog row must share size, CRS and grid; otherwise the job
     fails naming the offending rows.  A band without a file gives NULL tiles.
     """
+    return _read_catalog_windows(catalog_windows(catalog, bands, tile, key), bands, key)
+
+
+def area_catalog_scan(catalog: DataFrame, area: DataFrame, bands: list[str], tile: int = WINDOW_SIZE) -> DataFrame:
+    """Read only the windows of a band catalog that touch an area.
+
+    ``area`` holds longitude/latitude geometries parsed by
+    :func:`tessera.operators.sites.parsed_sites`; a window counts when its
+    extent shares a point with any of them.  Windows are chosen from the files'
+    headers alone, so cells outside the area are never read or decoded.  Filter
+    the catalog first to choose scenes: headers of others are not read either.
+    """
+    windows = catalog_windows(catalog, bands, tile, "scene_id")
+    touching = windows_touching(windows, area)
+    return _read_catalog_windows(windows.join(touching, WINDOW_KEY, "left_semi"), bands, "scene_id")
+
+
+def windows_touching(windows: DataFrame, area: DataFrame) -> DataFrame:
+    """Keys of the windows whose extent shares a point with a geometry of ``area``."""
+    shapes = area.select(
+        F.col("geometry").alias("file_name"), F.lit(0).alias("feature_no"), F.lit(None).cast("bigint").alias("class_id"),
+        F.lit(True).alias("declares_lonlat"), F.lit(None).cast("int").alias("f_zone"), F.lit(None).cast("boolean").alias("f_south"),
+        F.col("s_parts").alias("parts"), F.col("s_bbox").alias("bbox_ll")).dropDuplicates(["file_name"])
+    return tile_polygon_join(windows, shapes).select(*WINDOW_KEY).distinct()
+
+
+def catalog_windows(catalog: DataFrame, bands: list[str], tile: int, key: str) -> DataFrame:
+    """One row per window of every catalog row, from the headers of its files."""
     paths = catalog.select(key, F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"), F.col(b).alias("path")) for b in bands])).alias("_p")
     ).select(key, "_p.band", "_p.path").filter(F.col("path").isNotNull())
@@ -104,10 +136,13 @@ def catalog_scan(catalog: DataFrame, bands: list[str], tile: int = WINDOW_SIZE,
         raise ValueError(f"catalog rows with bands on different grids: {[r[0] for r in bad]}")
     scene_grid = grids.select(key, "_g.*")
     win = rio.window_grid(scene_grid, tile).join(catalog, key)
-    win = win.withColumn("crs", F.concat(F.lit("EPSG:"), F.col("epsg").cast("string")))
-    n = max(1, win.sparkSession.sparkContext.defaultParallelism)
-    win = win.repartition(n, key).sortWithinPartitions(key, "tile_row", "tile_col")
-    renamed = win.select("*", *[F.col(b).alias(f"_path_{b}") for b in bands]).drop(*bands)
-    return rio.read_windows(renamed, {b: f"_path_{b}" for b in bands},
-                            [key, "tile_col", "tile_row", "crs", "extent"])
+    return win.withColumn("crs", F.concat(F.lit("EPSG:"), F.col("epsg").cast("string")))
+
 
+def _read_catalog_windows(windows: DataFrame, bands: list[str], key: str) -> DataFrame:
+    """Decode catalog windows; the rows of large scenes are spread over several tasks."""
+    n = max(1, windows.sparkSession.sparkContext.defaultParallelism)
+    stripe = F.floor(F.col("tile_row") / TASK_ROWS)
+    windows = windows.repartition(n, key, stripe).sortWithinPartitions(key, "tile_row", "tile_col")
+    renamed = windows.select("*", *[F.col(b).alias(f"_path_{b}") for b in bands]).drop(*bands)
+    return rio.read_windows(renamed, {b: f"_path_{b}" for b in bands}, [key, "tile_col", "tile_row", "crs", "extent"])
