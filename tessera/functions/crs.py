@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -213,6 +214,36 @@ def lonlat_to_web_mercator(lon: Column, lat: Column) -> tuple[Column, Column]:
     return x, y
 
 
+# ---------------------------------------------------------------------------
+# The same projection for arrays of positions, inside Arrow stages.
+# ---------------------------------------------------------------------------
+
+def utm_of_arrays(lon: np.ndarray, lat: np.ndarray, zone: int, south: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """UTM x and y of longitudes and latitudes in degrees."""
+    lam, sine = np.radians(lon - (6 * zone - 183)), np.sin(np.radians(lat))
+    tau = np.sinh(np.arctanh(sine) - _E * np.arctanh(_E * sine))
+    xi0 = np.arctan2(tau, np.cos(lam))
+    eta0 = np.arctanh(np.sin(lam) / np.sqrt(1 + tau * tau))
+    xi, eta = xi0.copy(), eta0.copy()
+    for j, a in enumerate(_ALPHA, start=1):
+        xi += a * np.sin(2 * j * xi0) * np.cosh(2 * j * eta0)
+        eta += a * np.cos(2 * j * xi0) * np.sinh(2 * j * eta0)
+    return UTM_FALSE_EASTING + UTM_K0 * _A * eta, UTM_K0 * _A * xi + (UTM_FALSE_NORTHING_SOUTH if south else 0.0)
+
+
+def lonlat_of_arrays(x: np.ndarray, y: np.ndarray, zone: int, south: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Longitudes and latitudes in degrees of UTM positions."""
+    xi0 = (y - (UTM_FALSE_NORTHING_SOUTH if south else 0.0)) / (UTM_K0 * _A)
+    eta0 = (x - UTM_FALSE_EASTING) / (UTM_K0 * _A)
+    xi, eta = xi0.copy(), eta0.copy()
+    for j, b in enumerate(_BETA, start=1):
+        xi -= b * np.sin(2 * j * xi0) * np.cosh(2 * j * eta0)
+        eta -= b * np.cos(2 * j * xi0) * np.sinh(2 * j * eta0)
+    chi = np.arcsin(np.sin(xi) / np.cosh(eta))
+    phi = chi + sum(d * np.sin(2 * j * chi) for j, d in enumerate(_DELTA, start=1))
+    return 6 * zone - 183 + np.degrees(np.arctan2(np.sinh(eta), np.cos(xi))), np.degrees(phi)
+
+
 # ---------------------------------------------------------------------------
 # Plain-Python versions for small driver-side values (tests, file headers).
 # ---------------------------------------------------------------------------
