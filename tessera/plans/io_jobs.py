@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from tessera.functions import crs as crs_fn
 from tessera.operators.spatial import tile_polygon_join
-from tessera.operators.windows import BANDS, WINDOW_KEY, distinct_windows
+from tessera.operators.windows import BANDS, WINDOW_KEY, distinct_windows, explode_cells
 from tessera.session import new_work_dir, tune
 from tessera.sources import raster_io as rio
 from tessera.sources import tables
 
 WINDOW_SIZE = 32
+# Block side of files written from single cells.
+FILE_BLOCK = 256
 # Rows of windows of one scene that are read by the same task.
 TASK_ROWS = 32
 
@@ -88,6 +90,20 @@ def raster_scan(files: DataFrame, band: str = "b04", tile: int = WINDOW_SIZE,
     return rio.read_windows(grid, {band: "path"}, [*keep, "tile_col", "tile_row", "crs", "extent"])
 
 
+def read_cells(files: DataFrame, bands: list[str], tile: int = FILE_BLOCK) -> DataFrame:
+    """Every cell of multi-band files: ``scene_id``, ``out_col``, ``out_row`` and the bands' values, NoData as NULL.
+
+    ``files`` has ``scene_id`` and ``path``; ``bands`` names the bands in file order.
+    """
+    grid = rio.window_grid(rio.read_headers(files.select("path").distinct()), tile).join(files, "path")
+    grid = grid.repartition(max(1, grid.sparkSession.sparkContext.defaultParallelism), "path", "tile_row").sortWithinPartitions("path", "tile_row", "tile_col")
+    windows = rio.read_windows(grid, dict.fromkeys(bands, "path"), ["scene_id", "col_off", "row_off"],
+                               {b: i for i, b in enumerate(bands)}, integer_cells=False)
+    cells = explode_cells(windows, bands, keep=["scene_id", "col_off", "row_off"])
+    return cells.select("scene_id", (F.col("col_off") + F.col("column_index")).alias("out_col"),
+                        (F.col("row_off") + F.col("row_index")).alias("out_row"), *bands)
+
+
 def catalog_scan(catalog: DataFrame, bands: list[str], tile: int = WINDOW_SIZE,
                  key: str = "scene_id") -> DataFrame:
     """Read a band catalog (one path column per band) into one row per window.
