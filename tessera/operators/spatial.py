@@ -101,6 +101,14 @@ def placed_windows(windows: DataFrame) -> DataFrame:
     return with_lonlat_bbox(w, "extent", "zone", "south", "w_bbox_ll")
 
 
+def as_features(shapes: DataFrame) -> DataFrame:
+    """Distinct site geometries in the form of label features, named by their text, for :func:`window_feature_pairs`."""
+    return shapes.select(
+        F.col("geometry").alias("file_name"), F.lit(0).alias("feature_no"), F.lit(None).cast("bigint").alias("class_id"),
+        F.lit(True).alias("declares_lonlat"), F.lit(None).cast("int").alias("f_zone"), F.lit(None).cast("boolean").alias("f_south"),
+        F.col("s_parts").alias("parts"), F.col("s_bbox").alias("bbox_ll")).dropDuplicates(["file_name"])
+
+
 def window_feature_pairs(windows: DataFrame, features: DataFrame, cell: float = DEFAULT_CELL_DEG) -> DataFrame:
     """Candidate (window, feature) pairs with the feature's geometry in the window's CRS.
 

@@ -82,6 +82,23 @@ def explode_cells(
     )
 
 
+def cells_by_place(windows: DataFrame, place: Sequence[str], carry: Sequence[str], bands: Sequence[str]) -> DataFrame:
+    """One row per cell, with all visits of a place in one partition.
+
+    Rows of cells are what moves, not single cells and not whole windows: a
+    window with very many visits is shared by as many tasks as it has rows, and
+    grouping by ``place``, ``row_index`` and ``column_index`` afterwards needs no
+    further shuffle.  Values are as in :func:`explode_cells`.
+    """
+    cols = F.col(f"{bands[0]}.cols")
+    rows = windows.select("*", F.explode(F.sequence(F.lit(0), F.col(f"{bands[0]}.rows") - 1)).alias("row_index"))
+    cut = lambda b: F.coalesce(F.slice(f"{b}.cells", F.col("row_index") * cols + 1, cols), F.array_repeat(F.lit(None).cast(_cell_type(windows, b)), cols))
+    strips = rows.select(*place, *carry, "row_index", *[cut(b).alias(b) for b in bands], *[F.col(f"{b}.nodata").alias(f"_nd_{b}") for b in bands])
+    cells = strips.repartition(*place, "row_index").select(
+        *place, *carry, "row_index", *[f"_nd_{b}" for b in bands], F.posexplode(F.arrays_zip(*bands)).alias("column_index", "_v"))
+    return cells.select(*place, *carry, "column_index", "row_index", *[tf.valid_or_null(F.col("_v")[b], F.col(f"_nd_{b}")).alias(b) for b in bands])
+
+
 def _cell_type(df: DataFrame, band: str) -> str:
     return df.schema[band].dataType["cells"].dataType.elementType.simpleString()
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import crs as crs_fn
-from tessera.operators.spatial import tile_polygon_join
+from tessera.operators.spatial import as_features, tile_polygon_join
 from tessera.operators.windows import BANDS, WINDOW_KEY, distinct_windows, explode_cells
 from tessera.session import new_work_dir, tune
 from tessera.sources import raster_io as rio
@@ -130,11 +130,7 @@ def area_catalog_scan(catalog: DataFrame, area: DataFrame, bands: list[str], til
 
 def windows_touching(windows: DataFrame, area: DataFrame) -> DataFrame:
     """Keys of the windows whose extent shares a point with a geometry of ``area``."""
-    shapes = area.select(
-        F.col("geometry").alias("file_name"), F.lit(0).alias("feature_no"), F.lit(None).cast("bigint").alias("class_id"),
-        F.lit(True).alias("declares_lonlat"), F.lit(None).cast("int").alias("f_zone"), F.lit(None).cast("boolean").alias("f_south"),
-        F.col("s_parts").alias("parts"), F.col("s_bbox").alias("bbox_ll")).dropDuplicates(["file_name"])
-    return tile_polygon_join(windows, shapes).select(*WINDOW_KEY).distinct()
+    return tile_polygon_join(windows, as_features(area)).select(*WINDOW_KEY).distinct()
 
 
 def catalog_windows(catalog: DataFrame, bands: list[str], tile: int, key: str) -> DataFrame:

@@ -69,13 +69,17 @@ def _diagnose_empty(spark: SparkSession, data_dir: str) -> str:
     return "dropping pixels with NoData bands"
 
 
+def empty_training_set(spark: SparkSession, data_dir: str) -> EmptyTrainingSet:
+    """The error for training data without rows, naming the step that emptied it."""
+    return EmptyTrainingSet(f"training set is empty after {_diagnose_empty(spark, data_dir)}")
+
+
 def fit_tree(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
     """Fit the land-cover tree; returns the model and the persisted training pixels."""
     train = training_pixels(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     if train.isEmpty():
-        step = _diagnose_empty(spark, data_dir)
         train.unpersist()
-        raise EmptyTrainingSet(f"training set is empty after {step}")
+        raise empty_training_set(spark, data_dir)
     model = ml.tree_pipeline(BANDS, "label").fit(train)
     return model, train
 

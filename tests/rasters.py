@@ -25,6 +25,14 @@ def scene_arrays(spark, folder: str) -> dict[int, dict]:
     return {k: s for k, s in scenes.items() if s["bands"]}
 
 
+def latest(scenes: dict[int, dict]) -> list[dict]:
+    """Of each product the version processed last."""
+    best = {}
+    for s in sorted(scenes.values(), key=lambda s: (s["processed"], s["scene_id"])):
+        best[s["product_id"]] = s
+    return list(best.values())
+
+
 def bilinear(cells: np.ndarray, u: float, v: float) -> float:
     """The value between four cell centres, from those that have one."""
     c, r = int(np.floor(u)), int(np.floor(v))
