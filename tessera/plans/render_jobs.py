@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import tiles as tf
-from tessera.operators.windows import WINDOW_KEY
+from tessera.operators.windows import WINDOW_KEY, assemble_tiles
 from tessera.plans import ml_jobs, tile_jobs
 from tessera.sources import png, tables
 
@@ -84,33 +84,23 @@ def _hex_to_rgb(colour: str) -> tuple[int, int, int]:
 
 
 def render_color_ramp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PNG per window of the k-means class band, coloured by the land-class palette.
+    """PNG per window of the land-cover class of each cell, in the colours of the class table.
 
-    Class ``i`` takes the colour of ``land_classes.class_id = i``; classes with
-    no palette entry and NoData are transparent.  The palette table is a fixed,
-    small lookup, so it is read once on the driver.
+    Every window gets its image.  Cells without a class, and classes without a
+    colour, are transparent.  The class table is a fixed, small lookup, so it is
+    read once on the driver.
     """
-    palette = {int(r["class_id"]): _hex_to_rgb(r["color"])
+    palette = {int(r["class_id"]): (*_hex_to_rgb(r["color"]), 255)
                for r in tables.land_classes(spark, data_dir).select("class_id", "color").collect()}
-    clustered = ml_jobs.unsupervised_landcover(spark, data_dir)
     w = tile_jobs._windows(spark, data_dir, ["scl"]).select(
         *WINDOW_KEY, F.col("scl.cols").alias("cols"), F.col("scl.rows").alias("rows"))
-    from tessera.operators import windows as win
-
-    cells = clustered.join(w, WINDOW_KEY)
-    tiles = win.assemble_tiles(cells.select(*WINDOW_KEY, "column_index", "row_index", "cols", "rows", "cluster"),
-                               WINDOW_KEY, ["cluster"])
-    lut = np.zeros((256, 4), dtype=np.uint8)
-    for k, (r, g, b) in palette.items():
-        if 0 <= k < 256:
-            lut[k] = (r, g, b, 255)
+    cells = ml_jobs.score_pixels(spark, data_dir).join(w, WINDOW_KEY)
+    classes = assemble_tiles(cells, WINDOW_KEY, ["prediction"]).select(*WINDOW_KEY, "prediction")
 
     def colour(arrays):
-        a = arrays[0]
-        idx = np.where(np.isnan(a), -1, a).astype(int)
-        rgba = np.zeros(a.shape + (4,), dtype=np.uint8)
-        ok = (idx >= 0) & (idx < 256)
-        rgba[ok] = lut[idx[ok]]
+        rgba = np.zeros(arrays[0].shape + (4,), dtype=np.uint8)
+        for class_id, own in palette.items():
+            rgba[arrays[0] == class_id] = own
         return rgba
 
-    return tiles.select(*WINDOW_KEY, "cols", "rows", "cluster").mapInArrow(_png_batches(["cluster"], colour), PNG_SCHEMA)
+    return w.join(classes, WINDOW_KEY, "left").mapInArrow(_png_batches(["prediction"], colour), PNG_SCHEMA)
