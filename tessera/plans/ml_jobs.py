@@ -30,6 +30,7 @@ from tessera.plans import labelled
 from tessera.plans.io_jobs import scene_grids, write_scenes
 from tessera.session import new_work_dir, tune
 from tessera.sources import tables
+from tessera.sources.raster_io import read_headers
 
 CELL_KEY = [*WINDOW_KEY, "column_index", "row_index"]
 CLASSES = [0, 1, 2, 3, 4]
@@ -192,6 +193,16 @@ def supervised_landcover(spark: SparkSession, data_dir: str, out_dir: str | None
     return predictions
 
 
+def supervised_scene_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The files that the supervised job writes, as their headers describe them."""
+    work = out_dir or new_work_dir(spark, "supervised")
+    supervised_landcover(spark, data_dir, work)
+    files = spark.read.parquet(f"{work}/files").select("scene_id", "path")
+    return files.join(read_headers(files), "path").select(
+        "scene_id", F.transform("band_tags", lambda t: t["band_name"]).alias("bands"), "width", "height",
+        F.concat(F.lit("EPSG:"), F.col("epsg").cast("string")).alias("crs"))
+
+
 def pixel_model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit explode, NoData filter, assembly and tree as one model; save, reload, compare.
 
