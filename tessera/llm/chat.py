@@ -7,14 +7,19 @@ far: turns are merged with the one before, relabelled, or preceded by an empty
 turn.  Every source turn gives one row with its piece of the rendered text; the
 pieces of a conversation, joined in order, are its whole rendering.
 
+Markers such as ``<|user|>`` stand only where the rendering puts them: a text that
+holds ``<|`` gets a backslash in between, and one more where it has some already, so
+that no text can pose as a turn and ``unescaped`` gives back what was written.
+
 Turns are ordered by number, null numbers last, then by text; repeated turns stay.
 Unknown and null roles take whatever role is cheapest; null texts are empty.  A
 conversation may be longer than a task can hold: its sections are summed up as
-the costs from each role to each other, and joined by those.
+the costs from each role to each other, and joined by those.  An empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -87,8 +92,17 @@ def repair(roles: list[int], first: int = START, last: int | None = None) -> tup
     return cost, turns[::-1]
 
 
+def escaped(text: str) -> str:
+    return re.sub(r"<(\\*)\|", r"<\\\1|", text)
+
+
+def unescaped(text: str) -> str:
+    return re.sub(r"<\\(\\*)\|", r"<\1|", text)
+
+
 def render(text: str, before: int, role: int, action: str, closes: bool) -> str:
     """A turn's piece of the conversation: what it ends and inserts before it, and its text."""
+    text = escaped(text)
     if action == "merge":
         piece = "\n" + text
     else:
