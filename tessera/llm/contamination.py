@@ -5,10 +5,12 @@ must be changed, inserted or left out.  The item is cut into one piece more than
 that; whatever the changes, one piece stays whole.  Exact hits of pieces are
 found by hash; around each hit the edit distance in words is computed with
 Myers' bit-parallel recurrence.  ASCII punctuation
-and the case of A-Z are ignored.
+and the case of A-Z are ignored.  In scripts written without spaces each character
+is a word.  Of several matches of an item in a document, the best one is reported.
 
-Items of fewer than ``MIN_WORDS`` words, null ones among them, are too common to
-prove anything and are not searched.  Null and empty documents match nothing.
+Items of fewer than ``MIN_WORDS`` words match without any change only.  Those of fewer
+than ``MIN_EXACT``, such as names, numbers and nulls, stand in many clean documents
+and are not searched.  Null and empty documents match nothing.
 """
 
 from __future__ import annotations
@@ -18,32 +20,40 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import DOCUMENTS, saved, table
-from tessera.llm.words import runs, slices, words
+from tessera.llm.words import Words, runs, slices, words
 
 ERROR_PERCENT = 20
-MIN_WORDS = 8
+MIN_WORDS, MIN_EXACT = 8, 4
+#: Scripts written without spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 #: Items are searched in blocks of so much text at most, which is what each worker holds.
 BLOCK_BYTES = 16 << 20
 
 _HITS = "doc_id {}, item_id long, errors int, end_word long, item_words int"
 
 
+def item_words(texts: pa.Array) -> Words:
+    """The words by which items and documents are compared."""
+    return words(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "), fold_case=True, punctuation=False)
+
+
 class Items:
     """Benchmark items and the exact pieces that give them away."""
 
     def __init__(self, ids: list, texts: list[str | None]) -> None:
-        found = words(pa.array(texts, type=pa.string()), fold_case=True, punctuation=False)
+        found = item_words(pa.array(texts, type=pa.string()))
         self.ids, self.words, self.budget, self.masks = [], [], [], []
         pieces: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for item, begin, end in zip(ids, found.bounds[:-1], found.bounds[1:], strict=True):
-            if end - begin < MIN_WORDS:
+            if end - begin < MIN_EXACT:
                 continue
             own = found.hashes[begin:end]
-            budget = len(own) * ERROR_PERCENT // 100
+            budget = len(own) * ERROR_PERCENT // 100 if len(own) >= MIN_WORDS else 0
             size = min(len(own) // (budget + 1), 64)
             hashes = runs(own, size)
             for k in range(budget + 1):
@@ -91,11 +101,11 @@ class Items:
         for item, starts in places.items():
             budget, size, done, best = self.budget[item], self.words[item], -1, (self.words[item] + 1, 0)
             for start in sorted(starts):
-                if start <= done:
+                if start <= done or best[0] == 0:
                     continue
                 begin, end = max(0, start - budget), start + size + 2 * budget
                 errors, at = self.distance(item, text[begin:end].tolist())
-                best, done = min(best, (errors, begin + at)), start + budget if errors > budget else len(text)
+                best, done = min(best, (errors, begin + at)), start + budget
             if best[0] <= budget:
                 yield item, *best
 
@@ -120,7 +130,7 @@ def _search(documents: DataFrame, items: Items, schema: str) -> DataFrame:
         own = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
-                found = words(part.column("text"), fold_case=True, punctuation=False)
+                found = item_words(part.column("text"))
                 rows = [(row, *hit) for row in range(part.num_rows) for hit in own.search(found.hashes[found.bounds[row] : found.bounds[row + 1]])]
                 row, item, errors, end = zip(*rows, strict=True) if rows else ((), (), (), ())
                 yield pa.record_batch(
