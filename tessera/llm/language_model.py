@@ -1,17 +1,19 @@
 """Log probabilities of documents under a hierarchical Pitman-Yor word model.
 
-Each frequent word before has a restaurant of its own in which the next words
-are seated; their tables are customers of one parent restaurant, and the
-parent's draw evenly.  All words outside the ``DISHES`` most frequent are one dish there, which a
-further restaurant splits into single words.  Seating is resampled by Gibbs
-sweeps, a customer of a large group together with those that follow it, and the
+Every word has a restaurant in which the words that follow it are seated; the
+tables of all these restaurants are customers of one parent restaurant, and the
+parent's draw evenly from all words.  Seating is resampled by Gibbs sweeps: each
+sweep seats the customers of every pair of words anew in tasks, given the tables
+that the sweep before left in the pair's restaurant and in the parent.  The
 predictive probabilities of the sweeps after ``BURN_IN`` are averaged.
 
-The context restaurants have a fixed size.  Counts of single words grow with the
-corpus and stay distributed: the ``SENT`` most frequent go to every worker, all
-others are joined to the documents by hash.
+Pairs are counted over all documents, so the model grows with the corpus; no part
+of it is left out or kept in one place.  Each distinct pair is scored once, and
+the scores are joined to the documents: up to ``SENT`` of the most frequent pairs go to
+every worker, all others are joined by hash.
 
-Every document ends with an end token, so null and empty texts have one.
+Every document ends with an end token, so null and empty texts have one.  Repeated
+rows count as often as they occur, and each gives a row.  An empty table gives none.
 """
 
 from __future__ import annotations
@@ -19,22 +21,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import DOCUMENTS, saved, table
 from tessera.llm.words import slices, words
 
-CONTEXTS = 64
-DISHES = 4096
-SENT = 1 << 19
-SWEEPS, BURN_IN = 12, 4
+SENT = 1 << 20
+SWEEPS, BURN_IN = 5, 2
 DISCOUNT, STRENGTH = 0.75, 1.0
 FOLDS, HELD_OUT = 10, 0
 PRIOR = 0.1
-_END = np.uint64(0x5DEECE66D)
+_END, _START = np.uint64(0x5DEECE66D), np.uint64(0x2545F4914F6CDD1D)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Tokens that a task counts before it sends their pairs on.
+_HELD = 4_000_000
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +47,41 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes, found.bounds[1:], _END), found.bounds + np.arange(len(found.bounds))
 
 
-def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, dice: np.random.Generator) -> np.ndarray:
+def pairs(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token a hash of it and the word before, and that word; texts begin with a start token."""
+    before = np.concatenate(([_START], hashes[:-1]))
+    before[bounds[:-1]] = _START
+    mixed = (before ^ before >> np.uint64(29)) * _MIX + hashes
+    return (mixed ^ mixed >> np.uint64(32)) * _MIX, before
+
+
+def pair_counts(documents: DataFrame, held_out: Column) -> DataFrame:
+    """Every pair of words in a row (pair, before, word), its count in training texts and in all."""
+
+    def send(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        pair, before, word, trains = (np.concatenate(x) for x in zip(*held, strict=True))
+        _, first, own = np.unique(pair, return_index=True, return_inverse=True)
+        counts = np.bincount(own, weights=trains).astype(np.int64), np.bincount(own)
+        return pa.record_batch([pa.array(x) for x in (*(h[first].view(np.int64) for h in (pair, before, word)), *counts)], ["pair", "before", "word", "count", "uses"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, bounds = tokens(part.column("text"))
+                trains = np.repeat(part.column("trains").to_numpy(zero_copy_only=False), np.diff(bounds))
+                held.append((*pairs(hashes, bounds), hashes, trains))
+                if sum(len(own[0]) for own in held) > _HELD:
+                    yield send(held)
+                    held = []
+        if held:
+            yield send(held)
+
+    found = documents.select("text", (~held_out).alias("trains")).mapInArrow(count, "pair long, before long, word long, count long, uses long")
+    return found.groupBy("pair").agg(F.first("before").alias("before"), F.first("word").alias("word"), F.sum("count").alias("count"), F.sum("uses").alias("uses"))
+
+
+def seat(customers: np.ndarray, fresh: np.ndarray, dice: np.random.Generator) -> np.ndarray:
     """Sampled numbers of tables of groups that want the same dish; ``fresh`` weighs a new table.
 
     Customers come one by one at first, then in blocks of an eighth of those
@@ -54,7 +92,7 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, dice: np.ran
     seated = np.ones(len(open_), dtype=np.int64)
     while len(open_):
         block = np.minimum(np.maximum(seated // 8, 1), customers[open_] - seated)
-        odds = fresh[open_] / (fresh[open_] + seated - discount * tables[open_])
+        odds = fresh[open_] / (fresh[open_] + seated - DISCOUNT * tables[open_])
         tables[open_] += dice.binomial(block, odds)
         seated += block
         on = seated < customers[open_]
@@ -62,167 +100,124 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, dice: np.ran
     return tables
 
 
-def predict(counts: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Averaged probabilities of each dish in each context, from counts (context, dish)."""
-    dice = np.random.default_rng(seed)
-    contexts, dishes = counts.shape
-    even = 1.0 / dishes
-    tables, parent = np.minimum(counts, 1), np.full(dishes, even)
-    total = np.zeros(counts.shape)
-    customers = counts.sum(axis=1, keepdims=True)
-    for sweep in range(SWEEPS):
-        fresh = (STRENGTH + DISCOUNT * tables.sum(axis=1, keepdims=True)) * parent
-        tables = seat(counts.ravel(), fresh.ravel(), DISCOUNT, dice).reshape(counts.shape)
-        above = tables.sum(axis=0)
-        top = seat(above, np.full(dishes, (STRENGTH + DISCOUNT * (above > 0).sum()) * even), DISCOUNT, dice)
-        parent = (above - DISCOUNT * top + (STRENGTH + DISCOUNT * top.sum()) * even) / (STRENGTH + above.sum())
-        if sweep >= BURN_IN:
-            total += (counts - DISCOUNT * tables + (STRENGTH + DISCOUNT * tables.sum(axis=1, keepdims=True)) * parent) / (STRENGTH + customers)
-    return total / (SWEEPS - BURN_IN)
-
-
-class Vocabulary:
-    """The most frequent words by falling count, with what is known of each."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray) -> None:
-        order = np.argsort(hashes)
-        self.hashes, self.rank, self.counts = hashes[order], order.astype(np.int64), counts
-        self.first = np.searchsorted(self.hashes >> np.uint64(44), np.arange((1 << 20) + 1, dtype=np.uint64))
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The rank of each word, or -1."""
-        if not len(self.hashes):
-            return np.full(len(hashes), -1)
-        cell = (hashes >> np.uint64(44)).astype(np.int64)
-        at, end = self.first[cell], self.first[cell + 1]
-        found = np.full(len(hashes), -1)
-        open_ = np.flatnonzero(at < end)
-        while len(open_):
-            hit = self.hashes[at[open_]] == hashes[open_]
-            found[open_[hit]] = self.rank[at[open_[hit]]]
-            open_ = open_[~hit]
-            at[open_] += 1
-            open_ = open_[at[open_] < end[open_]]
-        return found
-
-
-def _contexts(rank: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Context of each token: the word before if frequent, else CONTEXTS, or CONTEXTS + 1 at the start of a text."""
-    before = np.concatenate(([0], rank[:-1]))
-    context = np.where((before >= 0) & (before < CONTEXTS), before, CONTEXTS)
-    context[bounds[:-1]] = CONTEXTS + 1
-    return context
+def _seated(customers: Column, fresh: Column, sweep: int) -> Column:
+    @F.pandas_udf("long")
+    def sample(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        dice = np.random.default_rng([sweep, TaskContext.get().partitionId()])
+        for own, weight in batches:
+            yield pd.Series(seat(own.to_numpy(np.int64), weight.to_numpy(np.float64), dice))
 
+    return sample(customers, fresh)
 
-def _dishes(rank: np.ndarray) -> np.ndarray:
-    return np.where((rank >= 0) & (rank < DISHES), rank, DISHES)
 
+def _restaurants(counted: DataFrame) -> DataFrame:
+    """For each word how often it occurs and how many follow it in training, and in how many pairs seen once."""
+    once = F.sum((F.col("count") == 1).cast("long"))
+    as_word = counted.groupBy("word").agg(F.sum("count").alias("count"), once.alias("once"))
+    as_context = counted.groupBy(F.col("before").alias("word")).agg(F.sum("count").alias("followers"), once.alias("once_after"))
+    return as_word.join(as_context, "word", "full").na.fill(0)
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in column text (word, count); each task sends a word once in a million."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        send = lambda parts: pa.record_batch([pa.array(x) for x in (lambda u: (u[0].view(np.int64), u[1]))(np.unique(np.concatenate(parts), return_counts=True))], ["word", "n"])
-        for batch in batches:
-            for part in slices(batch, "text"):
-                held.append(tokens(part.column("text"))[0])
-                if sum(map(len, held)) > 4_000_000:
-                    yield send(held)
-                    held = []
-        if held:
-            yield send(held)
 
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
+def pair_scores(counted: DataFrame) -> tuple[DataFrame, int]:
+    """Log probabilities of each pair's word after the one before it, and the number of training tokens.
 
+    Pairs seen once have one table whatever the sweep, so only the others are seated anew.
+    """
+    words_ = saved(_restaurants(counted), "words")
+    total, distinct = words_.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    even = 1.0 / (distinct + 1)
+    seated = counted.where("count > 1").withColumns({"tables": F.ceil(F.pow("count", F.lit(DISCOUNT))), "sum": F.lit(0).cast("long")})
+    kept: list[tuple[str, Column]] = []
+    for sweep in range(SWEEPS):
+        taken = seated.groupBy("word").agg(F.sum("tables").alias("served")), seated.groupBy(F.col("before").alias("word")).agg(F.sum("tables").alias("own"))
+        filled = words_.join(taken[0], "word", "left").join(taken[1], "word", "left").na.fill(0, ["served", "own"])
+        served, own, above = f"served{sweep}", f"own{sweep}", f"above{sweep}"
+        filled = filled.withColumns({served: F.col("served") + F.col("once"), own: F.col("own") + F.col("once_after")}).drop("served", "own")
+        words_ = saved(filled.withColumn(above, _seated(F.col(served), F.lit((STRENGTH + DISCOUNT * distinct) * even), sweep)), "restaurants")
+        customers, tables = words_.agg(F.coalesce(F.sum(served), F.lit(0)), F.coalesce(F.sum(above), F.lit(0))).first()
+        parent = (F.col(served) - DISCOUNT * F.col(above) + (STRENGTH + DISCOUNT * tables) * even) / (STRENGTH + customers)
+        counts = sweep >= BURN_IN
+        if counts:
+            kept.append((own, parent))
+        seated = seated.withColumn("sum", F.col("sum") + F.col("tables") * int(counts))
+        if sweep < SWEEPS - 1:
+            both = seated.join(words_.select("word", parent.alias("parent")), "word").join(words_.select(F.col("word").alias("before"), F.col(own).alias("own")), "before")
+            again = _seated(F.col("count"), (STRENGTH + DISCOUNT * F.col("own")) * F.col("parent"), SWEEPS + sweep)
+            seated = saved(both.select("pair", "before", "word", "count", "uses", again.alias("tables"), "sum"), "seated-pairs")
+
+    every = counted.where("count < 2").withColumn("sum", F.col("count") * len(kept)).unionByName(seated.drop("tables"))
+    by_word = words_.select("word", F.col("count").alias("times"), *[parent.alias(f"parent{i}") for i, (_, parent) in enumerate(kept)])
+    by_context = words_.select(F.col("word").alias("before"), "followers", *[F.col(own).alias(f"tables{i}") for i, (own, _) in enumerate(kept)])
+    shared = sum((STRENGTH + DISCOUNT * F.col(f"tables{i}")) * F.col(f"parent{i}") for i in range(len(kept)))
+    score_ = F.log10((F.col("count") * len(kept) - DISCOUNT * F.col("sum") + shared) / len(kept) / (STRENGTH + F.col("followers")))
+    base = F.log10((F.col("times") + PRIOR) / (total + PRIOR * (distinct + 1)))
+    scored = every.join(by_word, "word").join(by_context, "before")
+    return saved(scored.select("pair", "uses", (F.col("times") > 0).cast("long").alias("known"), base.alias("base"), score_.alias("score")), "pair-scores"), total
+
+
+class Frequent:
+    """The most frequent pairs and what is known of each."""
+
+    def __init__(self, found: pa.Table) -> None:
+        hashes = found["pair"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = np.append(hashes[order], ~np.uint64(0))
+        self.values = [np.append(found[name].to_numpy()[order], 0) for name in ("known", "base", "score")]
 
-def pair_counts(texts: DataFrame, vocabulary) -> np.ndarray:
-    """How often each dish follows each context; a table of fixed size."""
-    width = DISHES + 1
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each pair, or -1, where all values are 0."""
+        order = np.argsort(hashes)
+        at = np.empty(len(hashes), dtype=np.int64)
+        at[order] = np.searchsorted(self.hashes, hashes[order])
+        return np.where((self.hashes[at] == hashes) & (at < len(self.hashes) - 1), at, -1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CONTEXTS + 2) * width, dtype=np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                hashes, bounds = tokens(part.column("text"))
-                rank = vocabulary.value.find(hashes)
-                total += np.bincount(_contexts(rank, bounds) * width + _dishes(rank), minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(at), pa.array(total[at])], ["pair", "n"])
 
-    found = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((CONTEXTS + 2) * width, dtype=np.int64)
-    counts[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return counts.reshape(-1, width)
+def _most_used(scores: DataFrame) -> pa.Table:
+    """At most ``SENT`` pairs, all those above some frequency; a count by steps of frequency finds it without sorting."""
+    step = F.floor(F.log2("uses") * 8)
+    lowest = room = None
+    for own, pairs_ in sorted(scores.groupBy(step.alias("step")).count().collect(), reverse=True):
+        room = (SENT if room is None else room) - pairs_
+        if room < 0:
+            break
+        lowest = own
+    found = scores.where(step >= lowest) if lowest is not None else scores.where("false")
+    return found.select("pair", "known", "base", "score").toArrow()
 
 
 def score(documents: DataFrame) -> DataFrame:
     """Score every document by a model of those that aren't held out."""
-    spark = documents.sparkSession
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS == HELD_OUT
-    training = documents.where(~held_out).select("text")
-    counts = saved(word_counts(training), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(SENT).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(top["word"].to_numpy().view(np.uint64), top["count"].to_numpy()))
-    pairs = pair_counts(training, vocabulary)
-    dishes = np.log10(predict(pairs))
-
-    # The restaurant of the words outside the dishes: one table for a word's first customer, more by its count.
-    frequent = int(vocabulary.value.counts[:DISHES].sum())
-    customers, kinds = total - frequent, max(distinct - DISHES, 0)
-
-    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dice = np.random.default_rng(TaskContext.get().partitionId())
-        for batch in batches:
-            own = batch.column("count").to_numpy()
-            fresh = np.full(len(own), (STRENGTH + DISCOUNT * kinds) / (kinds + 1))
-            seats = np.mean([seat(own, fresh, DISCOUNT, dice) for _ in range(SWEEPS - BURN_IN)], axis=0)
-            yield pa.record_batch([batch.column("word"), batch.column("count"), pa.array(seats)], ["word", "count", "tables"])
-
-    known = saved(counts.mapInArrow(tables, "word long, count long, tables double"), "word-tables")
-    sent = known.orderBy(F.desc("count"), "word").limit(SENT).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    seats = sent["tables"].to_numpy()
-    all_tables = float(known.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]) - float(seats[:DISHES].sum())
-    new = (STRENGTH + DISCOUNT * all_tables) / (STRENGTH + customers) / (kinds + 1)
-    scale, base_scale = STRENGTH + customers, total + PRIOR * (distinct + 1)
-    alone = np.log10((vocabulary.value.counts - DISCOUNT * seats) / scale + new)
-    alone[:DISHES] = 0
-    base = np.log10((vocabulary.value.counts + PRIOR) / base_scale)
-    model = spark.sparkContext.broadcast((dishes, alone, base))
+    scores, total = pair_scores(saved(pair_counts(documents, held_out), "pair-counts"))
+    frequent = documents.sparkSession.sparkContext.broadcast(Frequent(_most_used(scores)))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for what the sent words say of each document, and one for each other word in it."""
+        """A row for what the frequent pairs say of each document, and one for each other pair in it."""
         part, done = TaskContext.get().partitionId() << 40, 0
-        dishes, alone, base = model.value
         for batch in batches:
             for rows in slices(batch, "text"):
                 hashes, bounds = tokens(rows.column("text"))
-                rank = vocabulary.value.find(hashes)
-                sums = lambda x, bounds=bounds: np.add.reduceat(x, bounds[:-1])
-                own = np.where(rank >= 0, np.append(alone, 0)[rank], 0) + dishes[_contexts(rank, bounds), _dishes(rank)]
+                pair, _ = pairs(hashes, bounds)
+                at = frequent.value.find(pair)
                 owner = np.repeat(np.arange(rows.num_rows), np.diff(bounds))
-                other = np.flatnonzero(rank < 0)
+                other = np.flatnonzero(at < 0)
                 ids = part + done + np.arange(rows.num_rows)
                 done += rows.num_rows
-                word = np.concatenate((sums(hashes) ^ np.uint64(1), hashes[other])).view(np.int64)
-                fill = lambda x, kind, n=len(other): pa.array(np.concatenate((x, np.zeros(n))).astype(kind))
+                # Rows of documents have keys of their own, so that they spread; they meet no pair.
+                keys = np.concatenate((np.add.reduceat(pair, bounds[:-1]) if len(pair) else pair, pair[other])).view(np.int64)
+                fill = lambda x, n=len(other): pa.array(np.concatenate((x, np.zeros(n, dtype=x.dtype))))
+                sums = [fill(np.add.reduceat(own[at], bounds[:-1])) for own in frequent.value.values]
                 yield pa.record_batch(
-                    [pa.array(np.concatenate((ids, ids[owner[other]]))), pa.array(word), pa.array(np.arange(len(word)) >= rows.num_rows),
-                     pa.concat_arrays([rows.column("doc_id"), pa.nulls(len(other), rows.column("doc_id").type)]),
-                     fill(np.diff(bounds), np.int64), fill(sums((rank >= 0).astype(np.int64)), np.int64), fill(sums(np.where(rank >= 0, np.append(base, 0)[rank], 0)), np.float64), fill(sums(own), np.float64)],
-                    ["row", "word", "single", "doc_id", "n", "known", "base", "score"],
+                    [pa.array(np.concatenate((ids, ids[owner[other]]))), pa.array(keys), pa.array(np.arange(len(keys)) >= rows.num_rows),
+                     pa.concat_arrays([rows.column("doc_id"), pa.nulls(len(other), rows.column("doc_id").type)]), fill(np.diff(bounds)), *sums],
+                    ["row", "pair", "single", "doc_id", "n", "own_known", "own_base", "own_score"],
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    seen = documents.select("doc_id", "text").mapInArrow(look, f"row long, word long, single boolean, doc_id {kind}, n long, known long, base double, score double")
-    count, single = F.coalesce("count", F.lit(0)), F.col("single")
-    scored = seen.join(known, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n").alias("n_tokens"),
-        F.sum(F.when(single, (count > 0).cast("long")).otherwise(F.col("known"))).alias("n_known"),
-        F.sum(F.when(single, F.log10((count + PRIOR) / F.lit(base_scale))).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(single, F.log10((count - DISCOUNT * F.coalesce("tables", F.lit(0.0))) / F.lit(float(scale)) + F.lit(new))).otherwise(F.col("score"))).alias("score"),
-    )
+    seen = documents.select("doc_id", "text").mapInArrow(look, f"row long, pair long, single boolean, doc_id {kind}, n long, own_known long, own_base double, own_score double")
+    value = lambda name: F.sum(F.when(F.col("single"), F.col(name)).otherwise(F.col(f"own_{name}")))
+    scored = seen.join(scores.drop("uses"), "pair", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n").alias("n_tokens"), value("known").alias("n_known"), value("base").alias("base_score"), value("score").alias("score"))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
 
 

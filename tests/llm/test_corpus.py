@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import re
+import statistics
 import zlib
 from collections import Counter
 
@@ -338,8 +340,51 @@ def test_language_model(spark, documents, texts, empty):
     for i, text in enumerate(texts):
         own = [*split(text), None]
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(own), sum(training[w] > 0 for w in own), training.total())
+    words_ = [w for w in training if training[w]]
+    for i, text in enumerate(texts):
+        base = sum(math.log10((training[w] + 0.1) / (training.total() + 0.1 * (len(words_) + 1))) for w in [*split(text), None])
+        assert found[i].base_score == pytest.approx(base)
     dice = random.Random(7)
     pairs = [(i, " ".join(dice.choice(["sun rises", "moon sets", "rain falls"]) for _ in range(30))) for i in range(200)]
     scored = language_model.score(spark.createDataFrame(pairs, "doc_id long, text string")).where("held_out").collect()
     assert sum(r.score for r in scored) > 0.7 * sum(r.base_score for r in scored)
     assert language_model.score(empty).count() == 0
+
+
+def test_word_probabilities_follow_the_seating(spark):
+    """One customer at a time, in plain Python, on a small made-up corpus."""
+    dice = random.Random(17)
+    names = [f"w{i}" for i in range(12)]
+    rows = [(i, " ".join(dice.choices(names, range(1, 13), k=20))) for i in range(60)]
+    asked = [w for w in names if w != "w11"]
+    held = [i for i in range(1000, 2000) if zlib.crc32(str(i).encode()) % 10 == 0]
+    rows += [(held[k], f"w11 {w}") for k, w in enumerate(asked)]
+    found = {r.doc_id: 10**r.score for r in language_model.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+
+    train = [["<", *t.split(), ">"] for i, t in rows if zlib.crc32(str(i).encode()) % 10]
+    follow = Counter(p for t in train for p in itertools.pairwise(t))
+    vocabulary = {w for _, w in follow}
+    d, theta, even = language_model.DISCOUNT, language_model.STRENGTH, 1 / (len(vocabulary) + 1)
+
+    def seat(n: int, fresh: float) -> int:
+        tables = 1
+        for seated in range(1, n):
+            tables += dice.random() < fresh / (fresh + seated - d * tables)
+        return tables
+
+    tables, seen = dict.fromkeys(follow, 1), {w: [] for w in asked}
+    for sweep in range(220):
+        own, served = Counter(), Counter()
+        for (u, w), t in tables.items():
+            own[u] += t
+            served[w] += t
+        top = {w: seat(n, (theta + d * len(vocabulary)) * even) for w, n in served.items()}
+        parent = {w: (n - d * top[w] + (theta + d * sum(top.values())) * even) / (theta + served.total()) for w, n in served.items()}
+        chance = lambda u, w: (follow[u, w] - d * tables.get((u, w), 0) + (theta + d * own[u]) * parent[w]) / (theta + sum(n for (x, _), n in follow.items() if x == u))
+        if sweep >= 20:
+            for w in asked:
+                seen[w].append(chance("<", "w11") * chance("w11", w) * chance(w, ">"))
+        tables = {(u, w): seat(n, (theta + d * own[u]) * parent[w]) for (u, w), n in follow.items()}
+    for k, w in enumerate(asked):
+        spread = statistics.stdev(seen[w]) / (language_model.SWEEPS - language_model.BURN_IN) ** 0.5
+        assert abs(found[held[k]] - statistics.mean(seen[w])) < 4 * spread, w
