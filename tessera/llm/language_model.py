@@ -36,7 +36,6 @@ DISCOUNT, STRENGTH = 0.75, 1.0
 FOLDS, HELD_OUT = 10, 0
 PRIOR = 0.1
 _END, _START = np.uint64(0x5DEECE66D), np.uint64(0x2545F4914F6CDD1D)
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens that a task counts before it sends their pairs on.
 _HELD = 4_000_000
 
@@ -51,18 +50,22 @@ def pairs(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """For each token a hash of it and the word before, and that word; texts begin with a start token."""
     before = np.concatenate(([_START], hashes[:-1]))
     before[bounds[:-1]] = _START
-    mixed = (before ^ before >> np.uint64(29)) * _MIX + hashes
-    return (mixed ^ mixed >> np.uint64(32)) * _MIX, before
+    return (before << np.uint64(1) | before >> np.uint64(63)) ^ hashes, before
+
+
+def _pair() -> Column:
+    """The same hash from the columns before and word."""
+    return F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
 
 
 def pair_counts(documents: DataFrame, held_out: Column) -> DataFrame:
-    """Every pair of words in a row (pair, before, word), its count in training texts and in all."""
+    """Every pair of words in a row (before, word), its count in training texts and in all."""
 
     def send(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         pair, before, word, trains = (np.concatenate(x) for x in zip(*held, strict=True))
         _, first, own = np.unique(pair, return_index=True, return_inverse=True)
         counts = np.bincount(own, weights=trains).astype(np.int64), np.bincount(own)
-        return pa.record_batch([pa.array(x) for x in (*(h[first].view(np.int64) for h in (pair, before, word)), *counts)], ["pair", "before", "word", "count", "uses"])
+        return pa.record_batch([pa.array(x) for x in (*(h[first].view(np.int64) for h in (before, word)), *counts)], ["before", "word", "count", "uses"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
@@ -77,8 +80,8 @@ def pair_counts(documents: DataFrame, held_out: Column) -> DataFrame:
         if held:
             yield send(held)
 
-    found = documents.select("text", (~held_out).alias("trains")).mapInArrow(count, "pair long, before long, word long, count long, uses long")
-    return found.groupBy("pair").agg(F.first("before").alias("before"), F.first("word").alias("word"), F.sum("count").alias("count"), F.sum("uses").alias("uses"))
+    found = documents.select("text", (~held_out).alias("trains")).mapInArrow(count, "before long, word long, count long, uses long")
+    return found.groupBy("before", "word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
 
 
 def seat(customers: np.ndarray, fresh: np.ndarray, dice: np.random.Generator) -> np.ndarray:
@@ -143,7 +146,7 @@ def pair_scores(counted: DataFrame) -> tuple[DataFrame, int]:
         if sweep < SWEEPS - 1:
             both = seated.join(words_.select("word", parent.alias("parent")), "word").join(words_.select(F.col("word").alias("before"), F.col(own).alias("own")), "before")
             again = _seated(F.col("count"), (STRENGTH + DISCOUNT * F.col("own")) * F.col("parent"), SWEEPS + sweep)
-            seated = saved(both.select("pair", "before", "word", "count", "uses", again.alias("tables"), "sum"), "seated-pairs")
+            seated = saved(both.select("before", "word", "count", "uses", again.alias("tables"), "sum"), "seated-pairs")
 
     every = counted.where("count < 2").withColumn("sum", F.col("count") * len(kept)).unionByName(seated.drop("tables"))
     by_word = words_.select("word", F.col("count").alias("times"), *[parent.alias(f"parent{i}") for i, (_, parent) in enumerate(kept)])
@@ -152,7 +155,7 @@ def pair_scores(counted: DataFrame) -> tuple[DataFrame, int]:
     score_ = F.log10((F.col("count") * len(kept) - DISCOUNT * F.col("sum") + shared) / len(kept) / (STRENGTH + F.col("followers")))
     base = F.log10((F.col("times") + PRIOR) / (total + PRIOR * (distinct + 1)))
     scored = every.join(by_word, "word").join(by_context, "before")
-    return saved(scored.select("pair", "uses", (F.col("times") > 0).cast("long").alias("known"), base.alias("base"), score_.alias("score")), "pair-scores"), total
+    return saved(scored.select(_pair().alias("pair"), "uses", (F.col("times") > 0).cast("long").alias("known"), base.alias("base"), score_.alias("score")), "pair-scores"), total
 
 
 class Frequent:
