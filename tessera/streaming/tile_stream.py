@@ -36,14 +36,19 @@ def clear_pixel_count() -> F.Column:
 
 
 def start_tile_stream(spark: SparkSession, source: str, schema, result_dir: str, checkpoint_dir: str,
-                      files_per_trigger: int = 1, available_now: bool = True):
-    """Start the ingest query; returns the running ``StreamingQuery``."""
+                      bytes_per_trigger: int = 1 << 30, available_now: bool = True):
+    """Start the ingest query; returns the running ``StreamingQuery``.
+
+    A batch takes files up to ``bytes_per_trigger``, since each batch costs the
+    same time for its state and result table, however little it reads.  Pixels
+    are counted before repeats are dropped, so no tile is shuffled.
+    """
     tune(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    tiles = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-             .parquet(source).select(*WINDOW_KEY, "scl", "b04"))
-    windows = tiles.dropDuplicates(WINDOW_KEY).select("scene_id", clear_pixel_count().alias("clear"))
+    tiles = (spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
+             .parquet(source).select(*WINDOW_KEY, clear_pixel_count().alias("clear")))
+    windows = tiles.dropDuplicates(WINDOW_KEY)
     per_scene = windows.groupBy("scene_id").agg(F.count(F.lit(1)).alias("windows"),
                                                 F.sum("clear").alias("clear_pixels"))
 

@@ -33,3 +33,16 @@ def test_geometry_is_worked_out_once_per_ground(spark, sf001, tmp_path):
     many = _repeated(spark, sf001, tmp_path, 2)
     cells = lambda folder: labelled.ground_feature_cells(window_meta(tables.scene_tiles(spark, folder)), usable_features(tables.label_features(spark, sf001)))
     assert cells(many).count() == cells(sf001).count() > 0
+
+
+def test_many_delivered_files_are_one_batch(spark, sf001, tmp_path):
+    import os
+
+    from tessera.streaming import tile_stream
+
+    tables.scene_tiles(spark, sf001).repartition(6).write.parquet(f"{tmp_path}/scene_tiles.parquet")
+    tables.scene_index(spark, sf001).write.parquet(f"{tmp_path}/scene_index.parquet")
+    found = tile_stream.scene_ingest_stream(spark, str(tmp_path), f"{tmp_path}/work").collect()
+    whole = tile_stream.scene_ingest_stream(spark, sf001, f"{tmp_path}/whole").collect()
+    assert sorted(found) == sorted(whole) and len(found) == 3
+    assert [name for name in os.listdir(f"{tmp_path}/work/checkpoint/commits") if name.isdigit()] == ["0"]
