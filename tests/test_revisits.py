@@ -46,3 +46,10 @@ def test_many_delivered_files_are_one_batch(spark, sf001, tmp_path):
     whole = tile_stream.scene_ingest_stream(spark, sf001, f"{tmp_path}/whole").collect()
     assert sorted(found) == sorted(whole) and len(found) == 3
     assert [name for name in os.listdir(f"{tmp_path}/work/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_scene_histogram_reads_tiles_once(spark, sf001):
+    from tessera.plans import raster_jobs
+
+    plan = raster_jobs.scene_red_histogram(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
