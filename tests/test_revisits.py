@@ -53,3 +53,14 @@ def test_scene_histogram_reads_tiles_once(spark, sf001):
 
     plan = raster_jobs.scene_red_histogram(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_few_bytes_are_still_shared_by_several_tasks(spark):
+    rows = spark.range(10_000).groupBy((F.col("id") * 7).alias("id")).count().select(F.spark_partition_id().alias("task"))
+    assert rows.distinct().count() > 1
+
+
+def test_cells_are_worked_out_once_per_pair(spark, sf001):
+    plan = labelled.labelled_tile_filter(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    holders = [line for line in plan.splitlines() if "lambda sr" in line]
+    assert len(holders) == 1 and "Join" not in holders[0]
