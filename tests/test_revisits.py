@@ -64,3 +64,8 @@ def test_cells_are_worked_out_once_per_pair(spark, sf001):
     plan = labelled.labelled_tile_filter(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     holders = [line for line in plan.splitlines() if "lambda sr" in line]
     assert len(holders) == 1 and "Join" not in holders[0]
+
+
+def test_positions_are_sorted_once_per_pair(spark, sf001):
+    plan = labelled.rasterize(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_sort(transform(cells") == 1
