@@ -190,6 +190,16 @@ def test_lines_with_edits_anywhere(spark):
     assert {r.doc_id for r in found.collect() if r.text} == {i for i, _ in rows if i % 2 == 0}
 
 
+def test_long_lines_with_a_part_put_in(spark):
+    """Of these made-up lines, the second has too much put in to find its pieces near their places, but is near as a whole."""
+    dice = random.Random(8)
+    letters = lambda n: "".join(dice.choice("abcdefghij klmnopqrst") for _ in range(n))
+    line = letters(1500)
+    rows = [(0, line), (1, line[:750] + letters(90) + line[750:]), (2, line[:600] + letters(300) + line[900:])]
+    found = lines.clean_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {0: line, 1: "", 2: rows[2][1]}
+
+
 def test_items_are_found_with_changes(spark, empty):
     dice = random.Random(9)
     item, other = prose(dice, 40), prose(dice, 40)
